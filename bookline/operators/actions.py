@@ -54,3 +54,21 @@ def book_entries(actions: DataFrame) -> DataFrame:
     return actions.filter(F.col("action").isin("add", "update")).select(
         "instrument", "side", "time", "price", F.col("qty").alias("size"), "order_id", "seq_num"
     )
+
+
+def routed_actions_sql(events_sql: str) -> str:
+    """Reference SQL (DuckDB) routing the events of `events_sql` into one row per action."""
+    return f"""
+WITH ev AS ({events_sql})
+SELECT instrument, seq_num, time, 'add' AS action, 0 AS sub, add_side AS side, add_order_id AS order_id,
+       add_price AS price, add_qty AS qty FROM ev WHERE add_side IS NOT NULL
+UNION ALL
+SELECT instrument, seq_num, time, 'delete', 1, delete_side, delete_order_id, NULL, NULL FROM ev
+WHERE delete_side IS NOT NULL
+UNION ALL
+SELECT instrument, seq_num, time, 'update', 2, update_side, update_order_id, update_price, update_qty FROM ev
+WHERE update_side IS NOT NULL
+UNION ALL
+SELECT instrument, seq_num, time, 'trade', 3, trade_side, trade_order_id, trade_price, trade_qty FROM ev
+WHERE trade_side IS NOT NULL
+"""

@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookline.operators.actions import BOOK_ORDER, route_events
+from bookline.operators.actions import BOOK_ORDER, route_events, routed_actions_sql
 from bookline.operators.intervals import DEFAULT_FINE_BITS, interval_blocks, stab
 from bookline.operators.sequence import DEFAULT_BITS, neighbor, row_index
 
@@ -143,3 +143,44 @@ def book_state(events: DataFrame, bits: int = DEFAULT_BITS):
     ev = positioned_events(events, bits=bits)
     acts = book_actions(ev)
     return ev, acts, versions_from_actions(acts, bits=bits)
+
+
+def versions_sql(events_sql: str) -> str:
+    """Reference SQL (DuckDB) for the order versions of the events of `events_sql`, in seq_num terms."""
+    return f"""
+WITH acts AS ({routed_actions_sql(events_sql)}),
+nxt AS (
+  SELECT *, lead(seq_num) OVER (PARTITION BY instrument, side, order_id ORDER BY seq_num, sub) AS valid_to
+  FROM acts WHERE action <> 'trade'
+)
+SELECT instrument, side, order_id, time, price, qty AS size, seq_num AS valid_from, valid_to, sub
+FROM nxt
+WHERE action IN ('add', 'update') AND (valid_to IS NULL OR valid_to <> seq_num)
+"""
+
+
+def best_after_events_sql(events_sql: str) -> str:
+    """Reference SQL (DuckDB): for every event, the best bid and ask version after it, found by a
+    plain range join of events to the versions live after them. One row per event, with
+    bid_* and ask_* (order_id, price, size, valid_from, sub), null for an empty side."""
+    return f"""
+WITH ev AS ({events_sql}),
+v AS ({versions_sql(events_sql)}),
+live AS (
+  SELECT e.instrument, e.seq_num, v.side, v.order_id, v.price, v.size, v.valid_from, v.sub,
+         row_number() OVER (PARTITION BY e.instrument, e.seq_num, v.side
+                            ORDER BY CASE WHEN v.side = 'BUY' THEN -v.price ELSE v.price END,
+                                     v.valid_from, v.sub) AS rk,
+         count(*) OVER (PARTITION BY e.instrument, e.seq_num, v.side) AS n
+  FROM ev e JOIN v ON v.instrument = e.instrument AND v.valid_from <= e.seq_num
+                  AND (v.valid_to IS NULL OR v.valid_to > e.seq_num)
+)
+SELECT e.instrument, e.seq_num, e.time,
+       b.order_id AS bid_order_id, b.price AS bid_price, b.size AS bid_size,
+       b.valid_from AS bid_from, b.sub AS bid_sub, coalesce(b.n, 0) AS bids,
+       a.order_id AS ask_order_id, a.price AS ask_price, a.size AS ask_size,
+       a.valid_from AS ask_from, a.sub AS ask_sub, coalesce(a.n, 0) AS asks
+FROM ev e
+LEFT JOIN live b ON b.instrument = e.instrument AND b.seq_num = e.seq_num AND b.side = 'BUY' AND b.rk = 1
+LEFT JOIN live a ON a.instrument = e.instrument AND a.seq_num = e.seq_num AND a.side = 'SELL' AND a.rk = 1
+"""

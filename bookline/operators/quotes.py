@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookline.operators.book import best_around, book_blocks, book_state
+from bookline.operators.book import best_after_events_sql, best_around, book_blocks, book_state
 from bookline.schemas import QUOTE_COLUMNS
 
 
@@ -62,3 +62,24 @@ def quotes_by_trigger(quotes_with_trigger: DataFrame, action: str, side: str) ->
     A row with several actions can appear under several cases.
     """
     return quotes_with_trigger.filter(F.col(f"{action}_side") == side).select(*QUOTE_COLUMNS)
+
+
+def l1_quotes_sql(events_sql: str) -> str:
+    """Reference SQL (DuckDB) for the quotes of the events of `events_sql`: the best versions
+    after each event by a range join, compared with those after the previous event."""
+    return f"""
+WITH b AS ({best_after_events_sql(events_sql)}),
+c AS (
+  SELECT *,
+    lag(struct_pack(o := bid_order_id, f := bid_from, s := bid_sub)) OVER w AS prev_bid,
+    lag(struct_pack(o := ask_order_id, f := ask_from, s := ask_sub)) OVER w AS prev_ask
+  FROM b
+  WINDOW w AS (PARTITION BY instrument ORDER BY seq_num)
+)
+SELECT instrument, seq_num, time, bid_price, ask_price, bid_size, ask_size
+FROM c
+WHERE bid_order_id IS NOT NULL AND ask_order_id IS NOT NULL
+  AND (prev_bid IS NULL OR prev_ask IS NULL
+       OR struct_pack(o := bid_order_id, f := bid_from, s := bid_sub) IS DISTINCT FROM prev_bid
+       OR struct_pack(o := ask_order_id, f := ask_from, s := ask_sub) IS DISTINCT FROM prev_ask)
+"""

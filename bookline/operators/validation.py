@@ -134,3 +134,70 @@ def quarantine(feed: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     cond = [feed[c].eqNullSafe(rejected[f"_g_{c}"]) for c in COPY_KEY]
     return feed.join(rejected, cond, "inner").select(*feed.columns, "reason")
 
+
+
+# Reference SQL (DuckDB) for the copy-group verdicts over the table `l3_events`:
+# one row per copy group with copies, earliest recv_ts and reason (null when valid).
+COPY_VERDICTS_SQL = """
+WITH grp AS (
+  SELECT instrument, seq_num, add_order_id, add_side, add_price, add_qty,
+         update_order_id, update_side, update_price, update_qty,
+         delete_order_id, delete_side, trade_order_id, trade_side, trade_price, trade_qty, time,
+         count(*) AS copies, min(recv_ts) AS recv_ts, bool_or(bad_record IS NOT NULL) AS malformed
+  FROM l3_events
+  GROUP BY ALL
+), pre AS (
+  SELECT *, CASE
+    WHEN malformed THEN 'malformed'
+    WHEN seq_num IS NULL OR seq_num < 0 THEN 'no_seq'
+    WHEN instrument IS NULL THEN 'no_instrument'
+    WHEN add_side IS NULL AND update_side IS NULL AND delete_side IS NULL AND trade_side IS NULL THEN 'no_action'
+    WHEN (add_side IS NOT NULL AND add_side NOT IN ('BUY', 'SELL'))
+      OR (update_side IS NOT NULL AND update_side NOT IN ('BUY', 'SELL'))
+      OR (delete_side IS NOT NULL AND delete_side NOT IN ('BUY', 'SELL'))
+      OR (trade_side IS NOT NULL AND trade_side NOT IN ('BUY', 'SELL')) THEN 'bad_side'
+    WHEN (add_side IS NOT NULL AND add_order_id IS NULL)
+      OR (update_side IS NOT NULL AND update_order_id IS NULL)
+      OR (delete_side IS NOT NULL AND delete_order_id IS NULL)
+      OR (trade_side IS NOT NULL AND trade_order_id IS NULL) THEN 'no_order_id'
+    WHEN (add_side IS NOT NULL AND (add_price IS NULL OR isnan(add_price) OR isinf(add_price)
+                                    OR add_qty IS NULL OR isnan(add_qty) OR isinf(add_qty)))
+      OR (update_side IS NOT NULL AND (update_price IS NULL OR isnan(update_price) OR isinf(update_price)
+                                       OR update_qty IS NULL OR isnan(update_qty) OR isinf(update_qty)))
+      THEN 'bad_value'
+  END AS pre_reason
+  FROM grp
+)
+SELECT * EXCLUDE (malformed, pre_reason),
+       CASE WHEN pre_reason IS NOT NULL THEN pre_reason
+            WHEN count(*) FILTER (WHERE pre_reason IS NULL) OVER (PARTITION BY instrument, seq_num) > 1
+            THEN 'conflict' END AS reason
+FROM pre
+"""
+
+# Reference SQL (DuckDB) for the clean event table.
+CLEAN_EVENTS_SQL = f"""
+SELECT instrument, seq_num, add_order_id, add_side, add_price, add_qty,
+       update_order_id, update_side, update_price, update_qty, delete_order_id, delete_side,
+       TRY_CAST(trunc(trade_order_id) AS BIGINT) AS trade_order_id, trade_side, trade_price, trade_qty,
+       time, recv_ts, copies
+FROM ({COPY_VERDICTS_SQL}) v
+WHERE reason IS NULL
+"""
+
+# Reference SQL (DuckDB) for the quarantine: every rejected input row with its reason.
+QUARANTINE_SQL = f"""
+SELECT e.*, v.reason
+FROM l3_events e
+JOIN ({COPY_VERDICTS_SQL}) v
+  ON e.instrument IS NOT DISTINCT FROM v.instrument AND e.seq_num IS NOT DISTINCT FROM v.seq_num
+ AND e.add_order_id IS NOT DISTINCT FROM v.add_order_id AND e.add_side IS NOT DISTINCT FROM v.add_side
+ AND e.add_price IS NOT DISTINCT FROM v.add_price AND e.add_qty IS NOT DISTINCT FROM v.add_qty
+ AND e.update_order_id IS NOT DISTINCT FROM v.update_order_id AND e.update_side IS NOT DISTINCT FROM v.update_side
+ AND e.update_price IS NOT DISTINCT FROM v.update_price AND e.update_qty IS NOT DISTINCT FROM v.update_qty
+ AND e.delete_order_id IS NOT DISTINCT FROM v.delete_order_id AND e.delete_side IS NOT DISTINCT FROM v.delete_side
+ AND e.trade_order_id IS NOT DISTINCT FROM v.trade_order_id AND e.trade_side IS NOT DISTINCT FROM v.trade_side
+ AND e.trade_price IS NOT DISTINCT FROM v.trade_price AND e.trade_qty IS NOT DISTINCT FROM v.trade_qty
+ AND e.time IS NOT DISTINCT FROM v.time
+WHERE v.reason IS NOT NULL
+"""
