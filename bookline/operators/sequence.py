@@ -74,31 +74,49 @@ def neighbor(
     )
 
 
-def running_sum(
+def running(
     df: DataFrame,
     keys: Sequence[str],
     order: str,
     values: Sequence[str],
-    prefix: str = "cum_",
+    how: str = "sum",
+    prefix: str | None = None,
     bits: int = DEFAULT_BITS,
 ) -> DataFrame:
-    """Add `<prefix><value>`: the sum of value over the key's rows up to and including this one."""
+    """Add `<prefix><value>`: the running sum or max of value over the key's rows up to and
+    including this one. Rows with equal `order` are taken in an unspecified order."""
+    agg = {"sum": F.sum, "max": F.max}[how]
+    prefix = prefix if prefix is not None else f"{how}_"
     keys = list(keys)
     d = _with_bucket(df, order, bits)
     w = Window.partitionBy(*keys, _BKT).orderBy(F.col(order).asc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    d = d.select("*", *[F.sum(v).over(w).alias(f"_in_{v}") for v in values])
-    totals = d.groupBy(*keys, _BKT).agg(*[F.sum(v).alias(f"_tot_{v}") for v in values])
+    d = d.select("*", *[agg(v).over(w).alias(f"_in_{v}") for v in values])
+    totals = d.groupBy(*keys, _BKT).agg(*[agg(v).alias(f"_tot_{v}") for v in values])
     wb = Window.partitionBy(*keys).orderBy(F.col(_BKT).asc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *keys, _BKT, *[F.coalesce(F.sum(f"_tot_{v}").over(wb), F.lit(0)).alias(f"_off_{v}") for v in values]
-    )
+    offsets = totals.select(*keys, _BKT, *[agg(f"_tot_{v}").over(wb).alias(f"_off_{v}") for v in values])
     out = d.join(offsets, [*keys, _BKT], "left")
-    return out.select(
-        *df.columns,
-        *[(F.col(f"_off_{v}") + F.col(f"_in_{v}")).alias(f"{prefix}{v}") for v in values],
-    )
+
+    def combine(v: str) -> Column:
+        off, inner = F.col(f"_off_{v}"), F.col(f"_in_{v}")
+        if how == "sum":
+            return F.coalesce(off, F.lit(0)) + inner
+        return F.greatest(off, inner)
+
+    return out.select(*df.columns, *[combine(v).alias(f"{prefix}{v}") for v in values])
+
+
+def running_sum(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    values: Sequence[str],
+    prefix: str = "cum_",
+    bits: int = DEFAULT_BITS,
+) -> DataFrame:
+    """Add `<prefix><value>`: the sum of value over the key's rows up to and including this one."""
+    return running(df, keys, order, values, "sum", prefix, bits)
 
 
 def row_index(
@@ -108,12 +126,13 @@ def row_index(
     index: str = "pos",
     count: str = "key_rows",
     bits: int = DEFAULT_BITS,
+    then: Sequence[str] = (),
 ) -> DataFrame:
-    """Add `index`, the row's 0-based position within its key in `order` order, and `count`,
-    the key's number of rows."""
+    """Add `index`, the row's 0-based position within its key in (`order`, *`then`) order,
+    and `count`, the key's number of rows. With no keys, positions are global."""
     keys = list(keys)
     d = _with_bucket(df, order, bits)
-    w = Window.partitionBy(*keys, _BKT).orderBy(F.col(order).asc())
+    w = Window.partitionBy(*keys, _BKT).orderBy(F.col(order).asc(), *[F.col(c).asc() for c in then])
     d = d.withColumn("_in", F.row_number().over(w) - F.lit(1))
     sizes = d.groupBy(*keys, _BKT).agg(F.count(F.lit(1)).alias("_n"))
     wb = Window.partitionBy(*keys).orderBy(F.col(_BKT).asc()).rowsBetween(Window.unboundedPreceding, -1)
