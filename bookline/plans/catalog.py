@@ -17,7 +17,10 @@ from bookline.operators.actions import book_entries as _book_entries
 from bookline.operators.actions import route_events
 from bookline.operators.book import book_state
 from bookline.operators.validation import clean_events, copy_groups, events_from_groups, quarantine
+from bookline.plans import jobs
 from bookline.plans.workspace import run_dir, write_table
+from bookline.sinks import files as file_sinks
+from bookline.sinks import jdbc
 from bookline.sources.tables import read_table
 
 
@@ -303,3 +306,45 @@ def l1_published_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return history.l1_published_reconcile(
         read_table(spark, folder, "l1_published"), export.l1_typed_export(_quotes(spark, folder))
     )
+
+
+# Publishing
+
+
+def jdbc_url(spark: SparkSession) -> str:
+    """The database quotes are published to: `spark.bookline.jdbc.url` when set, else an
+    embedded in-memory Derby database, which only the Spark driver's JVM can see."""
+    return spark.conf.get("spark.bookline.jdbc.url", "jdbc:derby:memory:bookline;create=true")
+
+
+def l1_csv_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the quotes as a headered CSV folder (overwritten) and read the folder back."""
+    path = f"{run_dir(spark, 'quotes_csv')}/quotes"
+    file_sinks.write_quotes_csv(_quotes(spark, folder), path)
+    return file_sinks.read_quotes_csv(spark, path)
+
+
+def l1_jdbc_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the typed quotes to the database table L1_DATA and read the table back."""
+    url = jdbc_url(spark)
+    jdbc.overwrite_table(export.l1_typed_export(_quotes(spark, folder)), url, "L1_DATA")
+    return jdbc.read_table(spark, url, "L1_DATA")
+
+
+def l1_row_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the typed quotes, then count the table's rows in the database."""
+    url = jdbc_url(spark)
+    jdbc.overwrite_table(export.l1_typed_export(_quotes(spark, folder)), url, "L1_DATA")
+    return jdbc.count_rows(spark, url, "L1_DATA")
+
+
+def l3_sharded_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the clean feed as 16 ordered headered CSV files and report each file."""
+    path = f"{run_dir(spark, 'sharded_feed')}/feed"
+    file_sinks.write_sharded_feed(_clean(spark, folder), path, 16)
+    return file_sinks.sharded_feed_report(spark, path)
+
+
+def l3_raw_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file of the raw delivery table: line counts and redelivery."""
+    return jobs.raw_file_report(read_table(spark, folder, "l3_raw"))

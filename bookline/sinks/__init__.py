@@ -1,0 +1 @@
+"""Writers: headered CSV folders, an ordered sharded export, and JDBC tables."""
