@@ -38,11 +38,13 @@ def neighbor(
     direction: str = "prev",
     prefix: str | None = None,
     bits: int = DEFAULT_BITS,
+    null_safe: bool = False,
 ) -> DataFrame:
     """Add `<prefix><col>` holding each col of the previous (or next) row of the same key.
 
     The neighbour's `order` value is added as `<prefix><order>`; it is null when the
-    row has no neighbour, which tells a missing neighbour from a null value.
+    row has no neighbour, which tells a missing neighbour from a null value. With
+    `null_safe`, keys may be null and null keys match each other.
     """
     if direction not in ("prev", "next"):
         raise ValueError("direction must be 'prev' or 'next'")
@@ -63,7 +65,13 @@ def neighbor(
     edges = d.filter("_edge").select(*keys, _BKT, *carried)
     wb = Window.partitionBy(*keys).orderBy(F.col(_BKT).asc())
     carry = edges.select(*keys, _BKT, *[toward(c).over(wb).alias(f"_carry_{c}") for c in carried])
-    out = d.join(carry, [*keys, _BKT], "left")
+    if null_safe:
+        carry = carry.select(*[F.col(k).alias(f"_k_{k}") for k in [*keys, _BKT]],
+                             *[f"_carry_{c}" for c in carried])
+        cond = [d[k].eqNullSafe(carry[f"_k_{k}"]) for k in [*keys, _BKT]]
+        out = d.join(carry, cond, "left")
+    else:
+        out = d.join(carry, [*keys, _BKT], "left")
     first = F.col(f"{prefix}{order}").isNull()
     return out.select(
         *df.columns,

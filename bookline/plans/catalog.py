@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookline.operators import analytics, book_views, export, history, quote_modes, quotes
+from bookline.operators import analytics, arrivals, book_views, export, history, quote_modes, quotes
 from bookline.operators.actions import book_entries as _book_entries
 from bookline.operators.actions import route_events
 from bookline.operators.book import book_state
@@ -348,3 +348,11 @@ def l3_sharded_sink(spark: SparkSession, folder: str) -> DataFrame:
 def l3_raw_file_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivered file of the raw delivery table: line counts and redelivery."""
     return jobs.raw_file_report(read_table(spark, folder, "l3_raw"))
+
+
+# Arrival order
+
+
+def stream_late_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shard: rows with a parseable time, and those arriving too late to be sequenced."""
+    return arrivals.late_report(_feed(spark, folder), 120, 60)
