@@ -46,3 +46,13 @@ def off_grid(value: Column, step: Column, tolerance: float = 1e-6) -> Column:
     """True when value / step is more than `tolerance` away from a whole number."""
     ratio = value / step
     return F.abs(ratio - F.round(ratio)) > F.lit(tolerance)
+
+
+def event_time_sql(expr: str) -> str:
+    """Reference SQL (DuckDB) for `event_time`: the UTC timestamp of a time string, or NULL."""
+    return (
+        f"(CASE WHEN regexp_full_match({expr}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}\\.\\d{{6}}') "
+        f"THEN TRY_CAST({expr} AS TIMESTAMP) "
+        f"WHEN regexp_full_match({expr}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?Z') "
+        f"THEN TRY_CAST(replace(replace({expr}, 'T', ' '), 'Z', '') AS TIMESTAMP) END)"
+    )

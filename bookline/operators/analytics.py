@@ -11,7 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookline.functions import epoch_seconds, event_time, is_finite, minute_of, off_grid
+from bookline.functions.columns import event_time_sql
+from bookline.operators.actions import routed_actions_sql
+from bookline.operators.quotes import L1_QUOTES_SQL
 from bookline.operators.sequence import DEFAULT_BITS, neighbor, row_index, running
+from bookline.operators.validation import CLEAN_EVENTS_SQL, COPY_VERDICTS_SQL
 from bookline.schemas import FEED_COLUMNS, QUOTE_COLUMNS
 
 
@@ -229,11 +233,16 @@ def l3_off_tick_prices(actions: DataFrame, instruments: DataFrame) -> DataFrame:
 def l3_shard_lag_report(feed: DataFrame) -> DataFrame:
     """Per shard and arrival minute: rows with a parseable time, mean and greatest delay in seconds."""
     timed = feed.select("shard", "recv_ts", event_time(F.col("time")).alias("_ts")).filter(F.col("_ts").isNotNull())
-    delay = (F.unix_micros(F.col("recv_ts")) - F.unix_micros(F.col("_ts"))).cast("double") / F.lit(1_000_000.0)
-    return timed.groupBy("shard", minute_of(F.col("recv_ts")).alias("minute")).agg(
+    delay_us = F.unix_micros(F.col("recv_ts")) - F.unix_micros(F.col("_ts"))
+    agg = timed.groupBy("shard", minute_of(F.col("recv_ts")).alias("minute")).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.avg(delay).alias("avg_delay_s"),
-        F.max(delay).alias("max_delay_s"),
+        F.avg(delay_us).alias("_avg_us"),
+        F.max(delay_us).alias("_max_us"),
+    )
+    return agg.select(
+        "shard", "minute", "rows",
+        (F.col("_avg_us") / F.lit(1_000_000.0)).alias("avg_delay_s"),
+        (F.col("_max_us") / F.lit(1_000_000.0)).alias("max_delay_s"),
     )
 
 
@@ -260,3 +269,157 @@ def l3_sample(events: DataFrame, n: int = 20) -> DataFrame:
 def l3_project(feed: DataFrame) -> DataFrame:
     """The feed columns of every input row; the reader's extra columns are dropped."""
     return feed.select("seq_num", "instrument", *FEED_COLUMNS[1:])
+
+
+# Reference SQL (DuckDB) over `l3_events` and `instruments`.
+_E = CLEAN_EVENTS_SQL
+_A = routed_actions_sql(CLEAN_EVENTS_SQL)
+_Q = L1_QUOTES_SQL
+_TS = event_time_sql("time")
+
+L3_PROJECT_SQL = (
+    "SELECT seq_num, instrument, add_order_id, add_side, add_price, add_qty, update_order_id, update_side, "
+    "update_price, update_qty, delete_order_id, delete_side, trade_order_id, trade_side, trade_price, trade_qty, "
+    "time FROM l3_events"
+)
+
+L3_ROUTE_EVENTS_SQL = f"SELECT instrument, seq_num, time, action, side, order_id, price, qty FROM ({_A}) a"
+
+BOOK_ENTRIES_SQL = (
+    f"SELECT instrument, side, time, price, qty AS size, order_id, seq_num FROM ({_A}) a "
+    "WHERE action IN ('add', 'update')"
+)
+
+L1_SPREAD_STATS_SQL = f"""
+SELECT instrument, count(*) AS quotes, min(ask_price - bid_price) AS min_spread,
+       max(ask_price - bid_price) AS max_spread, avg(ask_price - bid_price) AS avg_spread,
+       count(*) FILTER (WHERE ask_price - bid_price < 0) AS crossed,
+       count(*) FILTER (WHERE ask_price - bid_price = 0) AS locked
+FROM ({_Q}) q GROUP BY instrument
+"""
+
+L1_TIME_WEIGHTED_SPREAD_SQL = f"""
+WITH t AS (SELECT *, epoch_us({_TS}) / 1e6 AS ts FROM ({_Q}) q WHERE {_TS} IS NOT NULL),
+d AS (SELECT instrument, ask_price - bid_price AS spread,
+             greatest(coalesce(lead(ts) OVER (PARTITION BY instrument ORDER BY seq_num) - ts, 0), 0) AS dur
+      FROM t)
+SELECT instrument, count(*) AS quotes, sum(dur) AS seconds,
+       CASE WHEN sum(dur) > 0 THEN sum(spread * dur) / sum(dur) END AS tw_spread
+FROM d GROUP BY instrument
+"""
+
+L1_MID_BARS_MINUTE_SQL = f"""
+SELECT instrument, date_trunc('minute', {_TS}) AS minute,
+       arg_min((bid_price + ask_price) / 2, seq_num) AS open, max((bid_price + ask_price) / 2) AS high,
+       min((bid_price + ask_price) / 2) AS low, arg_max((bid_price + ask_price) / 2, seq_num) AS close,
+       count(*) AS quotes
+FROM ({_Q}) q WHERE {_TS} IS NOT NULL GROUP BY 1, 2
+"""
+
+L3_EVENT_COUNTS_PER_MINUTE_SQL = f"""
+SELECT instrument, date_trunc('minute', {_TS}) AS minute, action, count(*) AS actions
+FROM ({_A}) a WHERE {_TS} IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+TRADE_SUMMARY_PER_MINUTE_SQL = f"""
+SELECT instrument, date_trunc('minute', {_TS}) AS minute, count(*) AS trades, sum(qty) AS volume,
+       sum(price * qty) / sum(qty) AS vwap, min(price) AS min_price, max(price) AS max_price
+FROM ({_A}) a
+WHERE action = 'trade' AND {_TS} IS NOT NULL AND price IS NOT NULL AND NOT isnan(price) AND NOT isinf(price)
+  AND qty IS NOT NULL AND NOT isnan(qty) AND NOT isinf(qty) AND qty > 0
+GROUP BY 1, 2
+"""
+
+L1_QUOTE_AT_TRADE_SQL = f"""
+WITH t AS (SELECT * FROM ({_A}) a WHERE action = 'trade'),
+q AS ({_Q}),
+m AS (SELECT t.instrument, t.seq_num, max(q.seq_num) AS quote_seq_num
+      FROM t LEFT JOIN q ON q.instrument = t.instrument AND q.seq_num < t.seq_num
+      GROUP BY t.instrument, t.seq_num)
+SELECT t.instrument, t.seq_num, t.side AS trade_side, t.price AS trade_price, t.qty AS trade_qty,
+       m.quote_seq_num, q.bid_price, q.ask_price
+FROM t JOIN m ON m.instrument = t.instrument AND m.seq_num = t.seq_num
+LEFT JOIN q ON q.instrument = t.instrument AND q.seq_num = m.quote_seq_num
+"""
+
+CROSSED_BOOK_QUOTES_SQL = f"""
+SELECT *, CASE WHEN bid_price > ask_price THEN 'crossed' ELSE 'locked' END AS state
+FROM ({_Q}) q WHERE bid_price >= ask_price
+"""
+
+L1_QUOTE_CHANGES_SQL = f"""
+SELECT instrument, seq_num, time, bid_price, ask_price, bid_size, ask_size FROM (
+  SELECT *, lag(struct_pack(a := bid_price, b := ask_price, c := bid_size, d := ask_size))
+            OVER (PARTITION BY instrument ORDER BY seq_num) AS prev
+  FROM ({_Q}) q
+) x WHERE prev IS NULL OR prev IS DISTINCT FROM struct_pack(a := bid_price, b := ask_price, c := bid_size, d := ask_size)
+"""
+
+INSTRUMENT_ACTIVITY_TOP_SQL = f"""
+WITH ev AS (SELECT instrument, count(*) AS events FROM ({_E}) e GROUP BY instrument),
+qc AS (SELECT instrument, count(*) AS quotes FROM ({_Q}) q GROUP BY instrument)
+SELECT CAST(row_number() OVER (ORDER BY events DESC, instrument) AS INT) AS rank,
+       ev.instrument, events, coalesce(quotes, 0) AS quotes
+FROM ev LEFT JOIN qc USING (instrument)
+ORDER BY events DESC, instrument LIMIT 10
+"""
+
+L3_REFERENCE_CHECK_SQL = f"""
+SELECT e.instrument, CASE WHEN i.instrument IS NULL THEN 'unknown' ELSE i.status END AS issue, count(*) AS events
+FROM ({_E}) e LEFT JOIN instruments i ON i.instrument = e.instrument
+WHERE i.instrument IS NULL OR i.status <> 'active'
+GROUP BY 1, 2
+"""
+
+L3_OFF_TICK_PRICES_SQL = f"""
+SELECT * FROM (
+  SELECT a.instrument, a.seq_num, a.action, a.price, a.qty, i.tick_size, i.lot_size,
+    CASE WHEN abs(a.price / i.tick_size - round(a.price / i.tick_size)) > 1e-6
+              AND (abs(a.qty / i.lot_size - round(a.qty / i.lot_size)) > 1e-6 OR a.qty <= 0) THEN 'both'
+         WHEN abs(a.price / i.tick_size - round(a.price / i.tick_size)) > 1e-6 THEN 'price'
+         WHEN abs(a.qty / i.lot_size - round(a.qty / i.lot_size)) > 1e-6 OR a.qty <= 0 THEN 'qty' END AS issue
+  FROM ({_A}) a JOIN instruments i ON i.instrument = a.instrument
+  WHERE a.action IN ('add', 'update')
+) x WHERE issue IS NOT NULL
+"""
+
+L3_SHARD_LAG_REPORT_SQL = f"""
+SELECT shard, date_trunc('minute', recv_ts AT TIME ZONE 'UTC') AS minute, count(*) AS rows,
+       avg(epoch_us(recv_ts AT TIME ZONE 'UTC') - epoch_us({_TS})) / 1e6 AS avg_delay_s,
+       max(epoch_us(recv_ts AT TIME ZONE 'UTC') - epoch_us({_TS})) / 1e6 AS max_delay_s
+FROM l3_events WHERE {_TS} IS NOT NULL GROUP BY 1, 2
+"""
+
+L3_SEQUENCE_SORT_SQL = f"""
+SELECT instrument, seq_num, row_number() OVER (ORDER BY seq_num, instrument) AS position
+FROM ({_E}) e
+"""
+
+L3_SAMPLE_SQL = f"""
+SELECT seq_num, instrument, add_order_id, add_side, add_price, add_qty, update_order_id, update_side,
+       update_price, update_qty, delete_order_id, delete_side, trade_order_id, trade_side, trade_price,
+       trade_qty, time
+FROM ({_E}) e ORDER BY seq_num, instrument LIMIT 20
+"""
+
+L3_INTEGRITY_REPORT_SQL = f"""
+WITH g AS (
+  SELECT instrument, sum(copies) AS rows, sum(CASE WHEN reason IS NOT NULL THEN copies ELSE 0 END) AS rejected,
+         sum(CASE WHEN reason IS NULL THEN copies - 1 ELSE 0 END) AS copies_removed
+  FROM ({COPY_VERDICTS_SQL}) v GROUP BY instrument
+),
+p AS (
+  SELECT *, lag(action) OVER (PARTITION BY instrument, side, order_id ORDER BY seq_num, sub) AS prev_action
+  FROM ({_A}) a WHERE action <> 'trade'
+),
+r AS (
+  SELECT instrument,
+    count(*) FILTER (WHERE action = 'delete' AND coalesce(prev_action NOT IN ('add', 'update'), true)) AS unknown_deletes,
+    count(*) FILTER (WHERE action = 'update' AND coalesce(prev_action NOT IN ('add', 'update'), true)) AS unknown_updates,
+    count(*) FILTER (WHERE action = 'add' AND prev_action IN ('add', 'update')) AS replaced_adds
+  FROM p GROUP BY instrument
+)
+SELECT g.instrument, g.rows, g.rejected, g.copies_removed, coalesce(r.unknown_deletes, 0) AS unknown_deletes,
+       coalesce(r.unknown_updates, 0) AS unknown_updates, coalesce(r.replaced_adds, 0) AS replaced_adds
+FROM g LEFT JOIN r ON g.instrument IS NOT DISTINCT FROM r.instrument
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookline.functions import event_time
+from bookline.functions.columns import event_time_sql
 from bookline.operators.sequence import neighbor, running
 from bookline.schemas import COPY_KEY
 
@@ -71,3 +72,19 @@ def drop_redeliveries(feed: DataFrame, horizon_minutes: int = 15, bits: int = 36
     prev = neighbor(keyed, COPY_KEY, "_o", ["_us"], direction="prev", prefix="p", bits=bits, null_safe=True)
     keep = F.col("p_us").isNull() | (F.col("_us") - F.col("p_us") > F.lit(horizon))
     return prev.filter(keep).select(*cols)
+
+
+# Reference SQL (DuckDB) for `late_report` over `l3_events`: the watermark of each row is the
+# running maximum event time of arrivals up to recv_ts - 60 s, found by an as-of join.
+LATE_REPORT_SQL = f"""
+WITH t AS (
+  SELECT shard, epoch_us(recv_ts AT TIME ZONE 'UTC') AS recv, epoch_us({event_time_sql("time")}) AS ev
+  FROM l3_events WHERE {event_time_sql("time")} IS NOT NULL
+),
+marks AS (SELECT recv, max(max(ev)) OVER (ORDER BY recv) AS seen FROM t GROUP BY recv),
+probes AS (SELECT shard, ev, recv - 60000000 AS at FROM t)
+SELECT p.shard, count(*) AS rows,
+       count(*) FILTER (WHERE m.seen IS NOT NULL AND p.ev < m.seen - 120000000) AS late_rows
+FROM probes p ASOF LEFT JOIN marks m ON m.recv <= p.at
+GROUP BY p.shard
+"""

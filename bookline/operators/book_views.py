@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookline.functions import event_time
+from bookline.operators.actions import routed_actions_sql
 from bookline.operators.book import (
     ORDER_KEY,
     SLOTS,
@@ -14,12 +15,15 @@ from bookline.operators.book import (
     book_blocks,
     positioned_events,
     rank_price,
+    best_after_events_sql,
     version_entry,
     versions_from_actions,
+    versions_sql,
 )
 from bookline.operators.intervals import DEFAULT_FINE_BITS
 from bookline.operators.sequence import DEFAULT_BITS, neighbor, row_index, running
 from bookline.operators.stats import nearest_rank
+from bookline.operators.validation import CLEAN_EVENTS_SQL
 
 VERSION_COLUMNS = ["instrument", "side", "order_id", "time", "price", "size", "valid_from", "valid_to"]
 
@@ -140,7 +144,7 @@ def _previous_book_action(actions: DataFrame, bits: int) -> DataFrame:
 
 
 def _was_live() -> F.Column:
-    return F.col("prev_action").isin("add", "update")
+    return F.coalesce(F.col("prev_action").isin("add", "update"), F.lit(False))
 
 
 def action_reports(actions: DataFrame, bits: int = DEFAULT_BITS) -> DataFrame:
@@ -349,3 +353,122 @@ __all__ = [
     "book_close_snapshot",
     "version_entry",
 ]
+
+
+# Reference SQL (DuckDB) over the table `l3_events` (and `book_open`), written the plain way:
+# versions by `lead`, book states by range joins, ranks by window functions.
+_E = CLEAN_EVENTS_SQL
+_V = versions_sql(CLEAN_EVENTS_SQL)
+_B = best_after_events_sql(CLEAN_EVENTS_SQL)
+
+BOOK_VERSIONS_SQL = f"SELECT instrument, side, order_id, time, price, size, valid_from, valid_to FROM ({_V}) v"
+
+SNAPSHOT_POINT_SQL = f"""
+SELECT seq_num FROM (
+  SELECT seq_num, row_number() OVER (ORDER BY seq_num) AS rn, count(*) OVER () AS n
+  FROM (SELECT DISTINCT seq_num FROM ({_E}) e) d
+) r WHERE rn = (n + 1) // 2
+"""
+
+BOOK_SNAPSHOT_SQL = f"""
+SELECT instrument, side, order_id, price, size, time, valid_from
+FROM ({_V}) v, ({SNAPSHOT_POINT_SQL}) s
+WHERE v.valid_from <= s.seq_num AND (v.valid_to IS NULL OR v.valid_to > s.seq_num)
+"""
+
+BOOK_PRICE_RANK_SQL = f"""
+SELECT instrument, side, order_id, price, size, valid_from,
+       row_number() OVER (PARTITION BY instrument, side
+                          ORDER BY CASE WHEN side = 'BUY' THEN -price ELSE price END, valid_from, order_id) AS rank
+FROM ({BOOK_SNAPSHOT_SQL}) s
+"""
+
+BOOK_BEST_SQL = f"SELECT instrument, side, order_id, price, size, valid_from FROM ({BOOK_PRICE_RANK_SQL}) r WHERE rank = 1"
+
+BOOK_TOP_N_SQL = f"SELECT * FROM ({BOOK_PRICE_RANK_SQL}) r WHERE rank <= 5"
+
+BOOK_DEPTH_LEVELS_SQL = f"""
+SELECT instrument, side, level, price, total_size, orders FROM (
+  SELECT instrument, side, price, sum(size) AS total_size, count(*) AS orders,
+         row_number() OVER (PARTITION BY instrument, side
+                            ORDER BY CASE WHEN side = 'BUY' THEN -price ELSE price END) AS level
+  FROM ({BOOK_SNAPSHOT_SQL}) s GROUP BY instrument, side, price
+) l WHERE level <= 10
+"""
+
+BOOK_SIDE_COUNTS_SQL = f"SELECT instrument, seq_num, bids, asks FROM ({_B}) b"
+
+BOOK_BEST_ASOF_SQL = f"""
+SELECT instrument, seq_num,
+       lag(bid_order_id) OVER w AS bid_order_id, lag(bid_price) OVER w AS bid_price,
+       lag(bid_size) OVER w AS bid_size, lag(ask_order_id) OVER w AS ask_order_id,
+       lag(ask_price) OVER w AS ask_price, lag(ask_size) OVER w AS ask_size
+FROM ({_B}) b
+WINDOW w AS (PARTITION BY instrument ORDER BY seq_num)
+"""
+
+_PREV_ACTION_SQL = f"""
+SELECT *, lag(action) OVER w AS prev_action, lag(price) OVER w AS prev_price, lag(qty) OVER w AS prev_qty
+FROM ({routed_actions_sql(CLEAN_EVENTS_SQL)}) a
+WHERE action <> 'trade'
+WINDOW w AS (PARTITION BY instrument, side, order_id ORDER BY seq_num, sub)
+"""
+
+BOOK_ADD_SQL = f"""
+SELECT instrument, side, order_id, seq_num, price, qty AS size,
+       coalesce(prev_action IN ('add', 'update'), false) AS replaced
+FROM ({_PREV_ACTION_SQL}) p WHERE action = 'add'
+"""
+
+BOOK_DELETE_SQL = f"""
+SELECT instrument, side, order_id, seq_num,
+       coalesce(prev_action IN ('add', 'update'), false) AS removed,
+       CASE WHEN prev_action IN ('add', 'update') THEN prev_price END AS removed_price,
+       CASE WHEN prev_action IN ('add', 'update') THEN prev_qty END AS removed_size
+FROM ({_PREV_ACTION_SQL}) p WHERE action = 'delete'
+"""
+
+BOOK_UPDATE_SQL = f"""
+SELECT instrument, side, order_id, seq_num, price, qty AS size,
+       coalesce(prev_action IN ('add', 'update'), false) AS found,
+       CASE WHEN prev_action IN ('add', 'update') THEN prev_price END AS old_price,
+       CASE WHEN prev_action IN ('add', 'update') THEN prev_qty END AS old_size
+FROM ({_PREV_ACTION_SQL}) p WHERE action = 'update'
+"""
+
+ORDER_LIFETIMES_SQL = f"""
+SELECT instrument, side, order_id, count(*) AS versions, min(valid_from) AS first_seq,
+       arg_max(struct_pack(t := valid_to), valid_from).t AS last_seq,
+       arg_max(valid_to IS NULL, valid_from) AS live_at_end
+FROM ({_V}) v GROUP BY instrument, side, order_id
+"""
+
+UNMATCHED_TRADES_SQL = f"""
+SELECT t.instrument, t.seq_num, t.side, t.order_id, t.price, t.qty
+FROM ({routed_actions_sql(CLEAN_EVENTS_SQL)}) t
+WHERE t.action = 'trade' AND NOT EXISTS (
+  SELECT 1 FROM ({_V}) v
+  WHERE v.instrument = t.instrument AND v.side = t.side AND v.order_id = t.order_id
+    AND v.valid_from < t.seq_num AND (v.valid_to IS NULL OR v.valid_to >= t.seq_num))
+"""
+
+# Versions of books that start from `book_open`: opening orders are adds before every event.
+RESUMED_VERSIONS_SQL = f"""
+WITH acts AS (
+  SELECT instrument, seq_num, time, 'add' AS action, 0 AS sub, side, order_id, price, size AS qty, seq_num AS tie
+  FROM (SELECT DISTINCT ON (instrument, side, order_id) * FROM book_open) o
+  UNION ALL
+  SELECT instrument, seq_num, time, action, sub, side, order_id, price, qty, sub AS tie
+  FROM ({routed_actions_sql(CLEAN_EVENTS_SQL)}) a WHERE action <> 'trade'
+), nxt AS (
+  SELECT *, lead(seq_num) OVER (PARTITION BY instrument, side, order_id ORDER BY seq_num, sub) AS valid_to
+  FROM acts
+)
+SELECT instrument, side, order_id, time, price, qty AS size, seq_num AS valid_from, valid_to, tie
+FROM nxt WHERE action IN ('add', 'update') AND (valid_to IS NULL OR valid_to <> seq_num)
+"""
+
+BOOK_CLOSE_SNAPSHOT_SQL = f"""
+SELECT instrument, side, time, price, size, order_id, valid_from AS seq_num
+FROM ({RESUMED_VERSIONS_SQL}) v WHERE valid_to IS NULL
+"""

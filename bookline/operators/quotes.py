@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookline.operators.book import best_after_events_sql, best_around, book_blocks, book_state
+from bookline.operators.validation import CLEAN_EVENTS_SQL
 from bookline.schemas import QUOTE_COLUMNS
 
 
@@ -83,3 +84,16 @@ WHERE bid_order_id IS NOT NULL AND ask_order_id IS NOT NULL
        OR struct_pack(o := bid_order_id, f := bid_from, s := bid_sub) IS DISTINCT FROM prev_bid
        OR struct_pack(o := ask_order_id, f := ask_from, s := ask_sub) IS DISTINCT FROM prev_ask)
 """
+
+
+# Reference SQL (DuckDB) for the quotes over the clean events of `l3_events`.
+L1_QUOTES_SQL = l1_quotes_sql(CLEAN_EVENTS_SQL)
+
+
+def quotes_by_trigger_sql(action: str, side: str) -> str:
+    """Reference SQL (DuckDB) for the quotes whose triggering row holds `action` on `side`."""
+    return f"""
+SELECT q.* FROM ({L1_QUOTES_SQL}) q
+JOIN ({CLEAN_EVENTS_SQL}) e ON e.instrument = q.instrument AND e.seq_num = q.seq_num
+WHERE e.{action}_side = '{side}'
+"""
