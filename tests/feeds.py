@@ -39,10 +39,12 @@ def script(spark: SparkSession, lines, instrument="X", start=1):
     return feed(spark, [action(start + i, t, instrument) for i, t in enumerate(lines)])
 
 
-def quotes_text(df):
-    """Quotes as 'seq: bid ask bid_size ask_size' strings, in seq order."""
+def quotes_text(rows):
+    """Quotes (a DataFrame or collected rows) as 'seq: bid ask bid_size ask_size' strings, in seq order."""
+    if hasattr(rows, "collect"):
+        rows = rows.collect()
     out = []
-    for r in df.orderBy("instrument", "seq_num").collect():
+    for r in sorted(rows, key=lambda r: (r.instrument, r.seq_num)):
         def fmt(v):
             return "NULL" if v is None else f"{v:g}"
         out.append(f"{r.seq_num}: {fmt(r.bid_price)} {fmt(r.ask_price)} {fmt(r.bid_size)} {fmt(r.ask_size)}")

@@ -1,10 +1,13 @@
-"""The level-1 rule on a hand-traced parity feed and on edge cases of the book."""
+"""The level-1 rule on a hand-traced parity feed and on edge cases of the book.
+
+Every case is its own instrument of one feed, so a single run covers them all.
+"""
 
 import pytest
 
 from bookline.operators.quotes import l1_quotes
 from bookline.operators.validation import clean_events
-from tests.feeds import feed, quotes_text, row, script
+from tests.feeds import action, feed, quotes_text, row
 
 PARITY = [
     "add BUY 101 99 10",
@@ -19,20 +22,13 @@ PARITY = [
     "delete SELL 202",
 ]
 
-
-def quotes(spark, lines):
-    return quotes_text(l1_quotes(clean_events(script(spark, lines))))
-
-
-def test_parity_feed(spark):
-    assert quotes(spark, PARITY) == [
-        "2: 99 101 10 5",
-        "3: 99.5 101 7 5",
-        "5: 99.5 100.5 7 8",
-        "8: 99 100.5 10 8",
-        "10: 99 101 10 5",
-    ]
-
+PARITY_QUOTES = [
+    "2: 99 101 10 5",
+    "3: 99.5 101 7 5",
+    "5: 99.5 100.5 7 8",
+    "8: 99 100.5 10 8",
+    "10: 99 101 10 5",
+]
 
 OPEN = ["add BUY 101 99 10", "add SELL 201 101 5"]
 
@@ -53,20 +49,41 @@ CASES = [
     ("crossed book", ["add BUY 102 102 1"], ["3: 102 101 1 5"]),
     ("update inserts", ["update BUY 102 98 1", "delete BUY 101"], ["4: 98 101 1 5"]),
     ("side refills", ["delete SELL 201", "add SELL 202 101 5"], ["4: 99 101 10 5"]),
+    ("equal price add", ["add BUY 102 99 7"], []),
 ]
 
 
-@pytest.mark.parametrize("name,lines,expected", CASES, ids=[c[0] for c in CASES])
-def test_edge_cases(spark, name, lines, expected):
-    assert quotes(spark, OPEN + lines)[1:] == expected
+def _code(name):
+    return name.replace(" ", "_").replace("-", "_").upper()
 
 
-def test_multi_action_row(spark):
-    # One row holds an add and a delete of the best bid: add applies first, then delete.
-    rows = [
-        row(1, add_side="BUY", add_order_id=101, add_price=99.0, add_qty=10.0),
-        row(2, add_side="SELL", add_order_id=201, add_price=101.0, add_qty=5.0),
-        row(3, add_side="BUY", add_order_id=102, add_price=98.0, add_qty=1.0,
+@pytest.fixture(scope="module")
+def results(spark):
+    rows = [action(i + 1, t, "PARITY") for i, t in enumerate(PARITY)]
+    for name, lines, _ in CASES:
+        rows += [action(i + 1, t, _code(name)) for i, t in enumerate(OPEN + lines)]
+    # One row holding an add and a delete of the best bid: the add applies first.
+    rows += [
+        row(1, "MULTI", add_side="BUY", add_order_id=101, add_price=99.0, add_qty=10.0),
+        row(2, "MULTI", add_side="SELL", add_order_id=201, add_price=101.0, add_qty=5.0),
+        row(3, "MULTI", add_side="BUY", add_order_id=102, add_price=98.0, add_qty=1.0,
             delete_side="BUY", delete_order_id=101),
     ]
-    assert quotes_text(l1_quotes(clean_events(feed(spark, rows)))) == ["2: 99 101 10 5", "3: 98 101 1 5"]
+    out = l1_quotes(clean_events(feed(spark, rows)))
+    by_name = {}
+    for r in out.collect():
+        by_name.setdefault(r.instrument, []).append(r)
+    return {k: quotes_text(v) for k, v in by_name.items()}
+
+
+def test_parity_feed(results):
+    assert results["PARITY"] == PARITY_QUOTES
+
+
+@pytest.mark.parametrize("name,lines,expected", CASES, ids=[c[0] for c in CASES])
+def test_edge_cases(results, name, lines, expected):
+    assert results.get(_code(name), [])[1:] == expected
+
+
+def test_multi_action_row(results):
+    assert results["MULTI"] == ["2: 99 101 10 5", "3: 98 101 1 5"]
