@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookline.operators.actions import BOOK_ORDER, route_events, routed_actions_sql
@@ -97,6 +97,75 @@ def version_entry(piece: Column | None = None) -> Column:
     )
 
 
+# Bit layout of a version's priority key: dense price rank within its book side, start
+# position, then the action's order within the start row.
+PRICE_RANK_BITS = 21
+POSITION_BITS = 38
+TIE_BITS = 2
+
+
+def prioritized(versions: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add `prio`, one bigint whose order is the best-version order of each book side.
+
+    Prices are replaced by their dense rank among the distinct prices that `entries`
+    (adds and updates, a superset of the versions' prices) hold on the side; a book has
+    far fewer distinct prices than orders. The rank is packed with the start position
+    and the in-row tie. Minimums over a bigint run as hash aggregates, where a struct
+    would need sort-based aggregation. The query fails rather than pack a value that
+    does not fit.
+    """
+    rk = rank_price(F.col("side"), F.col("price"))
+    levels = entries.filter(F.col("action").isin("add", "update")).select(
+        "instrument", "side", rk.alias("_rk")
+    ).distinct()
+    w = Window.partitionBy("instrument", "side").orderBy("_rk")
+    levels = levels.withColumn("_pr", (F.row_number().over(w) - 1).cast("bigint"))
+    v = versions.withColumn("_rk", rk).join(levels, ["instrument", "side", "_rk"])
+    packed = F.shiftleft(F.col("_pr"), POSITION_BITS + TIE_BITS) + start_key(F.col("pos_from"), F.col("tie"))
+    fits = (
+        (F.col("_pr") < F.lit(1 << PRICE_RANK_BITS))
+        & (F.col("pos_from") < F.lit(1 << POSITION_BITS))
+        & (F.col("tie") < F.lit(1 << TIE_BITS))
+    )
+    prio = F.when(fits, packed).otherwise(F.raise_error(F.lit("version priority does not fit in 63 bits")))
+    return v.withColumn("prio", prio.cast("bigint")).drop("_rk", "_pr")
+
+
+def start_key(pos: Column, tie: Column) -> Column:
+    """The low bits of a priority key: which action of which event started the version."""
+    return F.shiftleft(pos, TIE_BITS) + tie
+
+
+def _start_of(prio: Column) -> Column:
+    return prio.bitwiseAND(F.lit((1 << (POSITION_BITS + TIE_BITS)) - 1))
+
+
+def event_entries(events: DataFrame, side: str, prefix: str) -> DataFrame:
+    """Order id, price and size of the adds and updates on `side` of positioned events,
+    keyed by (instrument, start key)."""
+    def one(action: str, tie: int) -> DataFrame:
+        return events.filter(F.col(f"{action}_side") == side).select(
+            "instrument",
+            start_key(F.col("pos"), F.lit(tie).cast("bigint")).alias(f"_{prefix}_start"),
+            F.col(f"{action}_order_id").alias(f"{prefix}_order_id"),
+            F.col(f"{action}_price").alias(f"{prefix}_price"),
+            F.col(f"{action}_qty").alias(f"{prefix}_size"),
+        )
+
+    return one("add", BOOK_ORDER["add"]).unionByName(one("update", BOOK_ORDER["update"]))
+
+
+def with_values(best: DataFrame, events: DataFrame, which: str = "after", how: str = "left") -> DataFrame:
+    """Attach order id, price and size of the versions whose priority keys are in
+    `bid_<which>` and `ask_<which>`, read from the positioned events that started them."""
+    out = best
+    for side, prefix in (("BUY", "bid"), ("SELL", "ask")):
+        out = out.withColumn(f"_{prefix}_start", _start_of(F.col(f"{prefix}_{which}")))
+        out = out.join(event_entries(events, side, prefix), ["instrument", f"_{prefix}_start"], how)
+        out = out.drop(f"_{prefix}_start")
+    return out
+
+
 def book_blocks(versions: DataFrame, entry: Column | None = None) -> DataFrame:
     """Aggregate versions into dyadic blocks per instrument: best bid and ask entry and
     the number of bid and ask versions whose interval contains the block."""
@@ -138,9 +207,25 @@ def best_around(
     )
 
 
-def book_state(events: DataFrame, bits: int = DEFAULT_BITS):
-    """Positioned events, their actions and the versions of every book, from clean events."""
-    ev = positioned_events(events, bits=bits)
+def stage(df: DataFrame, path: str | None) -> DataFrame:
+    """Write `df` as parquet at `path` and read it back, or return it unchanged without a path.
+
+    Staging the positioned events once lets the version branch and the lookup branch of a
+    plan read the same table instead of recomputing validation and positions each, and
+    cuts the lineage there.
+    """
+    if not path:
+        return df
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def book_state(events: DataFrame, bits: int = DEFAULT_BITS, stage_to: str | None = None):
+    """Positioned events, their actions and the versions of every book, from clean events.
+
+    With `stage_to`, the positioned events are written there once and read back.
+    """
+    ev = stage(positioned_events(events, bits=bits), stage_to)
     acts = book_actions(ev)
     return ev, acts, versions_from_actions(acts, bits=bits)
 

@@ -14,11 +14,13 @@ from bookline.operators.book import (
     book_actions,
     book_blocks,
     positioned_events,
+    prioritized,
     rank_price,
     best_after_events_sql,
     version_entry,
     versions_from_actions,
     versions_sql,
+    with_values,
 )
 from bookline.operators.intervals import DEFAULT_FINE_BITS
 from bookline.operators.sequence import DEFAULT_BITS, neighbor, row_index, running
@@ -121,19 +123,15 @@ def book_side_counts(events: DataFrame, versions: DataFrame, fine_bits: int = DE
     return best.select("instrument", "seq_num", "bids", "asks")
 
 
-def book_best_asof(events: DataFrame, versions: DataFrame, fine_bits: int = DEFAULT_FINE_BITS) -> DataFrame:
+def book_best_asof(
+    events: DataFrame, actions: DataFrame, versions: DataFrame, fine_bits: int = DEFAULT_FINE_BITS
+) -> DataFrame:
     """The best bid and ask standing just before every valid event (after the instrument's
     previous valid event); null values for an empty side. `events` must be positioned."""
-    best = best_around(events, book_blocks(versions), carry=["seq_num"], fine_bits=fine_bits)
-    return best.select(
-        "instrument",
-        "seq_num",
-        F.col("bid_before.order_id").alias("bid_order_id"),
-        F.col("bid_before.price").alias("bid_price"),
-        F.col("bid_before.size").alias("bid_size"),
-        F.col("ask_before.order_id").alias("ask_order_id"),
-        F.col("ask_before.price").alias("ask_price"),
-        F.col("ask_before.size").alias("ask_size"),
+    pv = prioritized(versions, actions)
+    best = best_around(events, book_blocks(pv, entry=F.col("prio")), carry=["seq_num"], fine_bits=fine_bits)
+    return with_values(best, events, "before").select(
+        "instrument", "seq_num", "bid_order_id", "bid_price", "bid_size", "ask_order_id", "ask_price", "ask_size"
     )
 
 
@@ -238,7 +236,9 @@ def _points_at_seq(events: DataFrame, wanted: DataFrame) -> DataFrame:
     return events.join(wanted.select("instrument", "seq_num").distinct(), ["instrument", "seq_num"])
 
 
-def book_snapshot_at_times(events: DataFrame, versions: DataFrame, every_seconds: int = 300) -> DataFrame:
+def book_snapshot_at_times(
+    events: DataFrame, actions: DataFrame, versions: DataFrame, every_seconds: int = 300
+) -> DataFrame:
     """Best bid and ask of every instrument at each whole `every_seconds` mark of the session.
 
     Marks run from the least to the greatest parseable event time. For instrument I and
@@ -276,15 +276,17 @@ def book_snapshot_at_times(events: DataFrame, versions: DataFrame, every_seconds
         ).alias("_mark"),
     ).filter(F.col("_mark") <= F.lit(last_mark))
     points = _points_at_seq(events, spans)
-    best = best_around(points, book_blocks(versions), carry=["seq_num"], with_previous=False)
+    pv = prioritized(versions, actions)
+    best = best_around(points, book_blocks(pv, entry=F.col("prio")), carry=["seq_num"], with_previous=False)
+    best = with_values(best, events, "after")
     return spans.join(best, ["instrument", "seq_num"]).select(
         "instrument",
         F.timestamp_micros(F.col("_mark")).alias("mark"),
         "seq_num",
-        F.col("bid_after.price").alias("bid_price"),
-        F.col("bid_after.size").alias("bid_size"),
-        F.col("ask_after.price").alias("ask_price"),
-        F.col("ask_after.size").alias("ask_size"),
+        "bid_price",
+        "bid_size",
+        "ask_price",
+        "ask_size",
     )
 
 

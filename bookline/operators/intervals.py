@@ -33,24 +33,21 @@ def floor_log2(x: Column) -> Column:
 def interval_blocks(intervals: DataFrame, lo: str, hi: str) -> DataFrame:
     """Explode each interval `[lo, hi)` into its canonical blocks, adding `level` and `node`.
 
-    Empty intervals (hi <= lo) give no rows.
+    At level k the interval covers whole blocks `ceil(lo / 2**k) .. floor(hi / 2**k) - 1`;
+    a block is canonical when its sibling is not covered, so each level contributes at
+    most its first block (if odd) and its last block (if its successor is odd). Empty
+    intervals (hi <= lo) give no rows. Plain `explode` keeps the expressions compiled.
     """
-    def sr(x: str, k: str = "k") -> str:
-        return f"shiftright({x}, {k})"
-
-    first = sr(f"({lo} + shiftleft(1L, k) - 1)")
-    last = sr(hi)
-    expr = F.expr(
-        f"""
-        inline(flatten(transform(sequence(0, CAST(length(bin({hi} - {lo})) - 1 AS INT)), k -> array(
-            named_struct('level', k, 'node',
-                IF({first} < {last} AND ({first} & 1) = 1, {first}, CAST(NULL AS BIGINT))),
-            named_struct('level', k, 'node',
-                IF({first} < {last} AND ({last} & 1) = 1, {last} - 1, CAST(NULL AS BIGINT)))
-        ))))
-        """
+    top = F.length(F.bin(F.col(hi) - F.col(lo))) - F.lit(1)
+    levels = intervals.filter(F.col(hi) > F.col(lo)).select(
+        "*", F.explode(F.sequence(F.lit(0), top.cast("int"))).alias("level")
     )
-    return intervals.filter(F.col(hi) > F.col(lo)).select("*", expr).filter(F.col("node").isNotNull())
+    first = F.expr(f"shiftright({lo} + shiftleft(1L, level) - 1, level)")
+    last = F.expr(f"shiftright({hi}, level)")
+    left = F.when((first < last) & (first.bitwiseAND(F.lit(1)) == 1), first)
+    right = F.when((first < last) & (last.bitwiseAND(F.lit(1)) == 1), last - F.lit(1))
+    nodes = levels.select("*", F.explode(F.array(left, right)).alias("node"))
+    return nodes.filter(F.col("node").isNotNull())
 
 
 def slice_blocks(blocks: DataFrame, fine_bits: int = DEFAULT_FINE_BITS) -> DataFrame:
@@ -85,24 +82,26 @@ def point_probes(
     answers "after this point" and "after the previous point" together.
     """
     f = int(fine_bits)
-    top = f"CAST(length(bin(greatest({positions}, 1L))) - 1 AS INT)"
-
-    def sl(p: str) -> str:
-        return f"shiftright({p}, least(k, {f}))"
-
-    if with_previous:
-        body = f"""
-            IF({pos} >= 1 AND {sl(pos)} = {sl(f'({pos} - 1)')},
-               array(named_struct('level', k, 't', {sl(pos)}, 'at_pos', true, 'at_prev', true)),
-               IF({pos} >= 1,
-                  array(named_struct('level', k, 't', {sl(pos)}, 'at_pos', true, 'at_prev', false),
-                        named_struct('level', k, 't', {sl(f'({pos} - 1)')}, 'at_pos', false, 'at_prev', true)),
-                  array(named_struct('level', k, 't', {sl(pos)}, 'at_pos', true, 'at_prev', false))))
-        """
-    else:
-        body = f"array(named_struct('level', k, 't', {sl(pos)}, 'at_pos', true, 'at_prev', false))"
-    expr = F.expr(f"inline(flatten(transform(sequence(0, {top}), k -> {body})))")
-    return points.select("*", expr)
+    top = F.length(F.bin(F.greatest(F.col(positions), F.lit(1)))) - F.lit(1)
+    levels = points.select("*", F.explode(F.sequence(F.lit(0), top.cast("int"))).alias("level"))
+    t_pos = F.expr(f"shiftright({pos}, least(level, {f}))")
+    if not with_previous:
+        return levels.select("*", t_pos.alias("t"), F.lit(True).alias("at_pos"), F.lit(False).alias("at_prev"))
+    t_prev = F.expr(f"shiftright({pos} - 1, least(level, {f}))")
+    has_prev = F.col(pos) >= 1
+    # 0: one row serving both positions; 1: the position only; 2: the previous position only.
+    kinds = (
+        F.when(has_prev & (t_pos == t_prev), F.array(F.lit(0)))
+        .when(has_prev, F.array(F.lit(1), F.lit(2)))
+        .otherwise(F.array(F.lit(1)))
+    )
+    rows = levels.select("*", F.explode(kinds).alias("_kind"))
+    return rows.select(
+        *[c for c in levels.columns],
+        F.when(F.col("_kind") == 2, t_prev).otherwise(t_pos).alias("t"),
+        (F.col("_kind") != 2).alias("at_pos"),
+        (F.col("_kind") != 1).alias("at_prev"),
+    )
 
 
 def stab(
@@ -122,4 +121,6 @@ def stab(
     """
     probes = point_probes(points, pos, positions, fine_bits, with_previous)
     sliced = slice_blocks(blocks, fine_bits).drop("node")
+    # The blocks are the smaller side: hash them per partition and stream the probes
+    # through, instead of sorting both sides.
     return probes.join(sliced, [*keys, "level", "t"], "left")

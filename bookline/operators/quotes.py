@@ -12,7 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookline.operators.book import best_after_events_sql, best_around, book_blocks, book_state
+from bookline.operators.book import (
+    best_after_events_sql,
+    best_around,
+    book_blocks,
+    book_state,
+    prioritized,
+    with_values,
+)
 from bookline.operators.validation import CLEAN_EVENTS_SQL
 from bookline.schemas import QUOTE_COLUMNS
 
@@ -21,11 +28,16 @@ def _changed(after: str, before: str) -> Column:
     return ~F.col(after).eqNullSafe(F.col(before))
 
 
-def emit_quotes(best: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Quotes from `best_around` output: rows where both sides are set and a best version changed."""
+def emitted(best: DataFrame) -> DataFrame:
+    """Rows of `best_around` output where both sides are set and a best version changed."""
     both = F.col("bid_after").isNotNull() & F.col("ask_after").isNotNull()
     changed = _changed("bid_after", "bid_before") | _changed("ask_after", "ask_before")
-    return best.filter(both & changed).select(
+    return best.filter(both & changed)
+
+
+def emit_quotes(best: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Quotes from `best_around` output over struct entries (which carry price and size)."""
+    return emitted(best).select(
         "instrument",
         "seq_num",
         "time",
@@ -37,24 +49,36 @@ def emit_quotes(best: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def l1_quotes(events: DataFrame) -> DataFrame:
+def quotes_from_points(
+    points: DataFrame, events: DataFrame, actions: DataFrame, versions: DataFrame, extra: tuple[str, ...] = ()
+) -> DataFrame:
+    """Quotes at `points` (positioned events) of the books given by `versions`.
+
+    Best versions are found by their packed priority keys; prices and sizes are read
+    from the positioned `events` for the emitted quotes only.
+    """
+    pv = prioritized(versions, actions)
+    best = best_around(points, book_blocks(pv, entry=F.col("prio")), carry=["seq_num", "time", *extra])
+    return with_values(emitted(best), events, "after", "inner").select(*QUOTE_COLUMNS, *extra)
+
+
+def l1_quotes(events: DataFrame, stage_to: str | None = None) -> DataFrame:
     """Each instrument's level-1 history from its clean events (see `clean_events`).
 
-    Columns: instrument, seq_num, time, bid_price, ask_price, bid_size, ask_size.
+    Columns: instrument, seq_num, time, bid_price, ask_price, bid_size, ask_size. With
+    `stage_to`, the positioned events are written there once (see `book.stage`).
     """
-    ev, _, versions = book_state(events)
-    best = best_around(ev, book_blocks(versions), carry=["seq_num", "time"])
-    return emit_quotes(best).select(*QUOTE_COLUMNS)
+    ev, acts, versions = book_state(events, stage_to=stage_to)
+    return quotes_from_points(ev, ev, acts, versions)
 
 
 TRIGGER_SIDES = ("add_side", "update_side", "delete_side")
 
 
-def l1_quotes_with_trigger(events: DataFrame) -> DataFrame:
+def l1_quotes_with_trigger(events: DataFrame, stage_to: str | None = None) -> DataFrame:
     """Quotes with the triggering row's add, update and delete sides, for splitting by case."""
-    ev, _, versions = book_state(events)
-    best = best_around(ev, book_blocks(versions), carry=["seq_num", "time", *TRIGGER_SIDES])
-    return emit_quotes(best, extra=TRIGGER_SIDES)
+    ev, acts, versions = book_state(events, stage_to=stage_to)
+    return quotes_from_points(ev, ev, acts, versions, extra=TRIGGER_SIDES)
 
 
 def quotes_by_trigger(quotes_with_trigger: DataFrame, action: str, side: str) -> DataFrame:

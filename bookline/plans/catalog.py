@@ -36,8 +36,16 @@ def _actions(spark: SparkSession, folder: str) -> DataFrame:
     return route_events(_clean(spark, folder))
 
 
+def _staged(spark: SparkSession) -> str:
+    return f"{run_dir(spark, 'positions')}/events"
+
+
+def _state(spark: SparkSession, folder: str):
+    return book_state(_clean(spark, folder), stage_to=_staged(spark))
+
+
 def _quotes(spark: SparkSession, folder: str) -> DataFrame:
-    return quotes.l1_quotes(_clean(spark, folder))
+    return quotes.l1_quotes(_clean(spark, folder), stage_to=_staged(spark))
 
 
 def _snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,7 +127,7 @@ def book_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _reports(spark: SparkSession, folder: str) -> DataFrame:
-    _, acts, _ = book_state(_clean(spark, folder))
+    _, acts, _ = _state(spark, folder)
     return book_views.action_reports(acts)
 
 
@@ -156,18 +164,18 @@ def book_depth_levels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def book_side_counts(spark: SparkSession, folder: str) -> DataFrame:
-    ev, _, versions = book_state(_clean(spark, folder))
+    ev, _, versions = _state(spark, folder)
     return book_views.book_side_counts(ev, versions)
 
 
 def book_best_asof(spark: SparkSession, folder: str) -> DataFrame:
-    ev, _, versions = book_state(_clean(spark, folder))
-    return book_views.book_best_asof(ev, versions)
+    ev, acts, versions = _state(spark, folder)
+    return book_views.book_best_asof(ev, acts, versions)
 
 
 def book_snapshot_at_times(spark: SparkSession, folder: str) -> DataFrame:
-    ev, _, versions = book_state(_clean(spark, folder))
-    return book_views.book_snapshot_at_times(ev, versions, 300)
+    ev, acts, versions = _state(spark, folder)
+    return book_views.book_snapshot_at_times(ev, acts, versions, 300)
 
 
 def order_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,7 +184,7 @@ def order_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def l3_unmatched_trades(spark: SparkSession, folder: str) -> DataFrame:
-    _, acts, versions = book_state(_clean(spark, folder))
+    _, acts, versions = _state(spark, folder)
     return book_views.unmatched_trades(acts, versions)
 
 
@@ -194,7 +202,8 @@ def l1_quotes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _case(spark: SparkSession, folder: str, action: str, side: str) -> DataFrame:
-    return quotes.quotes_by_trigger(quotes.l1_quotes_with_trigger(_clean(spark, folder)), action, side)
+    with_trigger = quotes.l1_quotes_with_trigger(_clean(spark, folder), stage_to=_staged(spark))
+    return quotes.quotes_by_trigger(with_trigger, action, side)
 
 
 def l1_add_bid(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,7 +262,7 @@ def l1_mid_bars_minute(spark: SparkSession, folder: str) -> DataFrame:
 
 def l1_quote_at_trade(spark: SparkSession, folder: str) -> DataFrame:
     ev = _clean(spark, folder)
-    return analytics.l1_quote_at_trade(route_events(ev), quotes.l1_quotes(ev))
+    return analytics.l1_quote_at_trade(route_events(ev), quotes.l1_quotes(ev, stage_to=_staged(spark)))
 
 
 def crossed_book_quotes(spark: SparkSession, folder: str) -> DataFrame:
@@ -266,7 +275,7 @@ def l1_quote_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def instrument_activity_top(spark: SparkSession, folder: str) -> DataFrame:
     ev = _clean(spark, folder)
-    return analytics.instrument_activity_top(ev, quotes.l1_quotes(ev), 10)
+    return analytics.instrument_activity_top(ev, quotes.l1_quotes(ev, stage_to=_staged(spark)), 10)
 
 
 def l1_spread_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -290,7 +299,7 @@ def l1_history_dedupe(spark: SparkSession, folder: str) -> DataFrame:
 
 def l1_publish_merge(spark: SparkSession, folder: str) -> DataFrame:
     ev = _clean(spark, folder)
-    typed = export.l1_typed_export(quotes.l1_quotes(ev))
+    typed = export.l1_typed_export(quotes.l1_quotes(ev, stage_to=_staged(spark)))
     return history.l1_publish_merge(
         read_table(spark, folder, "l1_published"), typed, history.recomputed_ranges(ev)
     )
