@@ -10,13 +10,14 @@ from bookline.operators.actions import routed_actions_sql
 from bookline.operators.book import (
     ORDER_KEY,
     SLOTS,
+    best_after_events_sql,
     best_around,
     book_actions,
     book_blocks,
     positioned_events,
     prioritized,
     rank_price,
-    best_after_events_sql,
+    stage,
     version_entry,
     versions_from_actions,
     versions_sql,
@@ -310,14 +311,14 @@ def opening_actions(book_open: DataFrame) -> DataFrame:
     )
 
 
-def resumed_state(events: DataFrame, book_open: DataFrame, bits: int = DEFAULT_BITS):
+def resumed_state(events: DataFrame, book_open: DataFrame, bits: int = DEFAULT_BITS, stage_to: str | None = None):
     """Positioned events (shifted by one) and versions of books that start from `book_open`.
 
     Position 0 of every instrument is the opening book; events take positions 1, 2, ...
     Instruments with opening orders but no events get one position, so their orders stay
     live through it.
     """
-    ev = positioned_events(events, bits=bits, offset=1)
+    ev = stage(positioned_events(events, bits=bits, offset=1), stage_to)
     acts = book_actions(ev)
     counts = ev.select("instrument", "positions").distinct()
     opening = opening_actions(book_open).drop("positions").join(counts, "instrument", "left").withColumn(

@@ -231,15 +231,17 @@ def l1_update_ask(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def l1_quotes_level_size(spark: SparkSession, folder: str) -> DataFrame:
-    return quote_modes.l1_quotes_level_size(_clean(spark, folder))
+    return quote_modes.l1_quotes_level_size(_clean(spark, folder), stage_to=_staged(spark))
 
 
 def l1_quotes_trade_decrement(spark: SparkSession, folder: str) -> DataFrame:
-    return quote_modes.l1_quotes_trade_decrement(_clean(spark, folder))
+    return quote_modes.l1_quotes_trade_decrement(_clean(spark, folder), stage_to=_staged(spark))
 
 
 def l1_resume_from_open(spark: SparkSession, folder: str) -> DataFrame:
-    return quote_modes.l1_resume_from_open(_clean(spark, folder), read_table(spark, folder, "book_open"))
+    return quote_modes.l1_resume_from_open(
+        _clean(spark, folder), read_table(spark, folder, "book_open"), stage_to=_staged(spark)
+    )
 
 
 def l1_quotes_seq_range(spark: SparkSession, folder: str) -> DataFrame:
