@@ -300,11 +300,21 @@ def l1_history_dedupe(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def l1_publish_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge recomputed quotes into the published table in the database, in place.
+
+    The stored history is loaded into the table, then one transaction replaces each
+    recomputed instrument's seq_num range with the new typed quotes; quotes that overflow
+    the database types are written beside the run instead. Returns the table read back.
+    """
     ev = _clean(spark, folder)
-    typed = export.l1_typed_export(quotes.l1_quotes(ev, stage_to=_staged(spark)))
-    return history.l1_publish_merge(
-        read_table(spark, folder, "l1_published"), typed, history.recomputed_ranges(ev)
-    )
+    quoted = quotes.l1_quotes(ev, stage_to=_staged(spark))
+    typed = export.l1_typed_export(quoted)
+    write_table(export.l1_export_overflow(quoted), run_dir(spark, "merge_overflow"))
+    url = jdbc_url(spark)
+    table = "L1_MERGED"
+    jdbc.overwrite_table(read_table(spark, folder, "l1_published"), url, table)
+    jdbc.replace_ranges(typed, history.recomputed_ranges(ev), url, table)
+    return jdbc.read_table(spark, url, table)
 
 
 def l1_append_history(spark: SparkSession, folder: str) -> DataFrame:
