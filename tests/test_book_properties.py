@@ -5,7 +5,8 @@ import random
 import pytest
 
 from bookline.operators.quote_modes import l1_quotes_level_size, l1_quotes_trade_decrement, l1_resume_from_open
-from bookline.operators.quotes import l1_quotes
+from bookline.operators.book import book_state
+from bookline.operators.quotes import l1_quotes, quotes_from_points
 from bookline.operators.validation import clean_events
 from bookline.schemas import L3_EVENTS
 from tests import book_model
@@ -74,3 +75,14 @@ def test_result_does_not_depend_on_row_order_or_partitions(spark, rows):
     random.Random(11).shuffle(shuffled)
     df = spark.createDataFrame(shuffled, L3_EVENTS).repartition(7)
     assert _spark_quotes(l1_quotes(clean_events(df))) == _model(rows, "book")
+
+
+def test_tiny_buckets_and_a_hot_instrument_match_model(spark):
+    # One instrument holds most rows; 3-bit buckets split every key into many buckets.
+    rows = random_rows(seed=31, instruments=1, rows_per=600) + random_rows(seed=32, instruments=5, rows_per=20)
+    for r in rows[600:]:
+        r["instrument"] = "C" + r["instrument"]
+    df = spark.createDataFrame(rows, L3_EVENTS)
+    ev, acts, versions = book_state(clean_events(df), bits=3)
+    got = _spark_quotes(quotes_from_points(ev, ev, acts, versions))
+    assert got == _model(rows, "book")
