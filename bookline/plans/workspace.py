@@ -36,34 +36,26 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     return df.sparkSession.read.format(fmt).load(path)
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_code(spark: SparkSession) -> None:
     """Make the `bookline` package importable by Python workers, once per SparkContext.
 
-    Jobs that run Python on executors (pandas state functions) need the package there.
-    When it is not installed on the cluster, it is zipped into the shared folder and
-    added with `addPyFile`, as `spark-submit --py-files` would.
+    Jobs that run Python on executors need the package there. When it is not installed on
+    the cluster, this does what `spark-submit --py-files` would: the executors fetch a zip
+    of the package from the machine that runs the job.
     """
     import os
-    import zipfile
+    import shutil
+    import tempfile
 
     import bookline
 
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     root = os.path.dirname(os.path.dirname(os.path.abspath(bookline.__file__)))
-    folder = run_dir(spark, "code")
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    os.makedirs(local, exist_ok=True)
-    target = os.path.join(local, "bookline.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for base, _, names in os.walk(os.path.join(root, "bookline")):
-            for name in names:
-                if name.endswith((".py", ".sql")):
-                    full = os.path.join(base, name)
-                    zf.write(full, os.path.relpath(full, root))
-    sc.addPyFile(target)
-    _SHIPPED.add(id(sc))
+    archive = os.path.join(tempfile.mkdtemp(prefix="bookline-code-"), "bookline")
+    sc.addPyFile(shutil.make_archive(archive, "zip", root, "bookline"))
+    _SHIPPED.add(sc.applicationId)
