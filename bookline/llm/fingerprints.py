@@ -20,6 +20,10 @@ def majority_bits(hashes: np.ndarray) -> int:
 def spanning_links(fingerprints: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:
     """Positions (member, first of its component) under links of at most `max_bits` differing bits."""
     fingerprints = fingerprints.view(np.uint64)
+    if len(fingerprints) == 2:  # by far the most frequent size
+        if int(fingerprints[0] ^ fingerprints[1]).bit_count() <= max_bits:
+            yield 1, 0
+        return
     unseen = np.ones(len(fingerprints), dtype=bool)
     for root in range(len(fingerprints)):
         if not unseen[root]:
