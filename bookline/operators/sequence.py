@@ -157,8 +157,3 @@ def row_index(
         (F.col("_off") + F.col("_in")).cast("bigint").alias(index),
         F.col("_total").cast("bigint").alias(count),
     )
-
-
-def bucket_of(order: Column, bits: int = DEFAULT_BITS) -> Column:
-    """The bucket a row falls in for the helpers above."""
-    return F.shiftright(order, bits)

@@ -318,9 +318,10 @@ def l1_publish_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def l1_append_history(spark: SparkSession, folder: str) -> DataFrame:
-    return history.l1_append_history(
-        read_table(spark, folder, "l1_published"), export.l1_typed_export(_quotes(spark, folder))
-    )
+    """Append the quotes of the feed to a stored copy of the published history."""
+    stored = f"{run_dir(spark, 'history')}/quotes"
+    write_table(read_table(spark, folder, "l1_published").select(*history.DB_QUOTE_COLUMNS), stored)
+    return history.append_to_history(export.l1_typed_export(_quotes(spark, folder)), stored)
 
 
 def l1_published_reconcile(spark: SparkSession, folder: str) -> DataFrame:

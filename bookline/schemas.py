@@ -45,23 +45,6 @@ L3_EVENTS = T.StructType(
     ]
 )
 
-# Schema bound by position to a delivered CSV file. trade_order_id is read as text and
-# converted to a whole number afterwards, so that "202.0" gives 202.
-CSV_READ = T.StructType(
-    [_feed_field(c, T.StringType()) for c in CSV_COLUMNS]
-    + [T.StructField("bad_record", T.StringType(), True)]
-)
-
-# Clean event table: one row per distinct valid event.
-CLEAN_EVENTS = T.StructType(
-    [T.StructField("instrument", T.StringType(), True)]
-    + [_feed_field(c, T.LongType()) for c in FEED_COLUMNS]
-    + [
-        T.StructField("recv_ts", T.TimestampType(), True),
-        T.StructField("copies", T.LongType(), True),
-    ]
-)
-
 # Level-1 quote rows.
 QUOTE_COLUMNS = ["instrument", "seq_num", "time", "bid_price", "ask_price", "bid_size", "ask_size"]
 

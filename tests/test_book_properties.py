@@ -50,6 +50,17 @@ def test_quotes_match_model(feed, rows, mode):
     assert _spark_quotes(MODES[mode](clean_events(feed))) == _model(rows, mode)
 
 
+@pytest.mark.parametrize("mode", ["level", "trades"])
+def test_very_large_and_small_sizes_match_model(spark, mode):
+    rows = random_rows(seed=11, instruments=8)
+    for number, row in enumerate(rows):
+        # Powers of two, so that the model's sums are exact in any order.
+        scale = (2.0**95, 2.0**-50)[number // 60 % 2]
+        row.update({name: row[name] * scale for name in ("add_qty", "update_qty", "trade_qty") if row[name] is not None})
+    feed = spark.createDataFrame(rows, L3_EVENTS)
+    assert _spark_quotes(MODES[mode](clean_events(feed))) == _model(rows, mode)
+
+
 def test_resume_from_open_matches_model(spark, feed, rows):
     rng = random.Random(3)
     opening, open_rows = {}, []
