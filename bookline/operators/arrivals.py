@@ -54,6 +54,30 @@ def late_report(feed: DataFrame, lateness_seconds: int = 120, settle_seconds: in
     )
 
 
+def shard_order_report(feed: DataFrame, bits: int = 26) -> DataFrame:
+    """Per shard: its rows, those redelivered, and those received out of order.
+
+    A row is redelivered when the shard received a copy of it before, at a strictly smaller
+    recv_ts. Any other row is out of order when the shard received a greater seq_num before it.
+    Rows without a seq_num are in order. The greatest seq_num so far is a running maximum,
+    bucketed by time, so that a busy shard is spread over many tasks.
+    """
+    recv = F.unix_micros("recv_ts").alias("recv")
+    copies = feed.select("shard", *COPY_KEY, recv).groupBy("shard", *COPY_KEY, "recv").agg(F.count("*").alias("n"))
+    groups = copies.groupBy("shard", *COPY_KEY).agg(
+        F.min("recv").alias("recv"), F.min_by("n", "recv").alias("first"), F.sum("n").alias("rows")
+    )
+    probes = groups.select("shard", (F.col("recv") * 2).alias("at"), "seq_num", "first", "rows")
+    received = feed.groupBy("shard", recv).agg(F.max("seq_num").alias("seen"))
+    received = received.select("shard", (F.col("recv") * 2 + 1).alias("at"), "seen")
+    merged = running(probes.unionByName(received, allowMissingColumns=True), ["shard"], "at", ["seen"], "max", prefix="last_", bits=bits)
+    return merged.where("rows IS NOT NULL").groupBy("shard").agg(
+        F.sum("rows").alias("rows"),
+        F.sum(F.col("rows") - F.col("first")).alias("redelivered"),
+        F.sum(F.when(F.col("seq_num") < F.col("last_seen"), F.col("first")).otherwise(0)).alias("out_of_order"),
+    )
+
+
 def drop_redeliveries(feed: DataFrame, horizon_minutes: int = 15, bits: int = 36) -> DataFrame:
     """Keep a row unless a copy of it was received at most `horizon_minutes` before it.
 
@@ -74,6 +98,20 @@ def drop_redeliveries(feed: DataFrame, horizon_minutes: int = 15, bits: int = 36
     return prev.filter(keep).select(*cols)
 
 
+# Reference SQL (DuckDB) for `shard_order_report` over `l3_events`.
+SHARD_ORDER_REPORT_SQL = f"""
+WITH r AS (SELECT *, min(recv_ts) OVER (PARTITION BY shard, {", ".join(COPY_KEY)}) AS first FROM l3_events),
+m AS (
+  SELECT shard, recv_ts, max(max(seq_num)) OVER (
+    PARTITION BY shard ORDER BY recv_ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM l3_events GROUP BY shard, recv_ts
+)
+SELECT r.shard, count(*) AS rows, count(*) FILTER (WHERE r.recv_ts > r.first) AS redelivered,
+       count(*) FILTER (WHERE r.recv_ts = r.first AND r.seq_num < m.seen) AS out_of_order
+FROM r JOIN m ON m.shard = r.shard AND m.recv_ts = r.recv_ts
+GROUP BY r.shard
+"""
+
 # Reference SQL (DuckDB) for `late_report` over `l3_events`: the watermark of each row is the
 # running maximum event time of arrivals up to recv_ts - 60 s, found by an as-of join.
 LATE_REPORT_SQL = f"""

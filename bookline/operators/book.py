@@ -97,22 +97,15 @@ def version_entry(piece: Column | None = None) -> Column:
     )
 
 
-# Bit layout of a version's priority key: dense price rank within its book side, start
-# position, then the action's order within the start row.
-PRICE_RANK_BITS = 21
-POSITION_BITS = 38
-TIE_BITS = 2
-
-
 def prioritized(versions: DataFrame, entries: DataFrame) -> DataFrame:
     """Add `prio`, one bigint whose order is the best-version order of each book side.
 
     Prices are replaced by their dense rank among the distinct prices that `entries`
     (adds and updates, a superset of the versions' prices) hold on the side; a book has
-    far fewer distinct prices than orders. The rank is packed with the start position
-    and the in-row tie. Minimums over a bigint run as hash aggregates, where a struct
-    would need sort-based aggregation. The query fails rather than pack a value that
-    does not fit.
+    far fewer distinct prices than orders. The rank counts in steps of the instrument's
+    number of start keys, so rank and start share the bigint by need: a session of a
+    billion events could hold two billion prices. Minimums over a bigint run as hash
+    aggregates, where a struct would need sort-based aggregation.
     """
     rk = rank_price(F.col("side"), F.col("price"))
     levels = entries.filter(F.col("action").isin("add", "update")).select(
@@ -121,23 +114,17 @@ def prioritized(versions: DataFrame, entries: DataFrame) -> DataFrame:
     w = Window.partitionBy("instrument", "side").orderBy("_rk")
     levels = levels.withColumn("_pr", (F.row_number().over(w) - 1).cast("bigint"))
     v = versions.withColumn("_rk", rk).join(levels, ["instrument", "side", "_rk"])
-    packed = F.shiftleft(F.col("_pr"), POSITION_BITS + TIE_BITS) + start_key(F.col("pos_from"), F.col("tie"))
-    fits = (
-        (F.col("_pr") < F.lit(1 << PRICE_RANK_BITS))
-        & (F.col("pos_from") < F.lit(1 << POSITION_BITS))
-        & (F.col("tie") < F.lit(1 << TIE_BITS))
-    )
-    prio = F.when(fits, packed).otherwise(F.raise_error(F.lit("version priority does not fit in 63 bits")))
-    return v.withColumn("prio", prio.cast("bigint")).drop("_rk", "_pr")
+    packed = F.col("_pr") * start_key(F.col("positions"), F.lit(0)) + start_key(F.col("pos_from"), F.col("tie"))
+    return v.withColumn("prio", packed).drop("_rk", "_pr")
 
 
 def start_key(pos: Column, tie: Column) -> Column:
-    """The low bits of a priority key: which action of which event started the version."""
-    return F.shiftleft(pos, TIE_BITS) + tie
+    """The lower part of a priority key: which action of which event started the version."""
+    return pos * F.lit(SLOTS) + tie
 
 
 def _start_of(prio: Column) -> Column:
-    return prio.bitwiseAND(F.lit((1 << (POSITION_BITS + TIE_BITS)) - 1))
+    return prio % start_key(F.col("positions"), F.lit(0))
 
 
 def event_entries(events: DataFrame, side: str, prefix: str) -> DataFrame:
@@ -197,7 +184,7 @@ def best_around(
     pts = points.select("instrument", "pos", "positions", *carry)
     hits = stab(pts, blocks, ["instrument"], "pos", "positions", fine_bits, with_previous)
     at_pos, at_prev = F.col("at_pos"), F.col("at_prev")
-    return hits.groupBy("instrument", "pos", *carry).agg(
+    return hits.groupBy("instrument", "pos", "positions", *carry).agg(
         F.min(F.when(at_pos, F.col("bid"))).alias("bid_after"),
         F.min(F.when(at_pos, F.col("ask"))).alias("ask_after"),
         F.min(F.when(at_prev, F.col("bid"))).alias("bid_before"),

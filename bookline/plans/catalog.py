@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookline.operators import analytics, arrivals, book_views, export, history, quote_modes, quotes
+from bookline.operators import analytics, arrivals, book_views, export, history, quote_modes, quotes, trades
 from bookline.operators.actions import book_entries as _book_entries
 from bookline.operators.actions import route_events
 from bookline.operators.book import book_state
@@ -267,6 +267,21 @@ def l1_quote_at_trade(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.l1_quote_at_trade(route_events(ev), quotes.l1_quotes(ev, stage_to=_staged(spark)))
 
 
+def trade_markouts(spark: SparkSession, folder: str) -> DataFrame:
+    ev = write_table(_clean(spark, folder), run_dir(spark, "clean_events"))
+    return trades.trade_markouts(ev, route_events(ev), quotes.l1_quotes(ev, stage_to=_staged(spark)))
+
+
+def l2_level_history(spark: SparkSession, folder: str) -> DataFrame:
+    ev, _, versions = _state(spark, folder)
+    return quote_modes.l2_level_history(ev, versions)
+
+
+def order_fill_report(spark: SparkSession, folder: str) -> DataFrame:
+    _, acts, versions = _state(spark, folder)
+    return trades.order_fill_report(acts, versions)
+
+
 def crossed_book_quotes(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.crossed_book_quotes(_quotes(spark, folder))
 
@@ -378,3 +393,8 @@ def l3_raw_file_report(spark: SparkSession, folder: str) -> DataFrame:
 def stream_late_events(spark: SparkSession, folder: str) -> DataFrame:
     """Per shard: rows with a parseable time, and those arriving too late to be sequenced."""
     return arrivals.late_report(_feed(spark, folder), 120, 60)
+
+
+def shard_order_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shard: redelivered rows, and rows received after a greater seq_num."""
+    return arrivals.shard_order_report(_feed(spark, folder))
