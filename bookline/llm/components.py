@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from bookline.plans.workspace import run_dir, write_table
@@ -23,28 +23,32 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.where(F.col("a").isNotNull() & F.col("b").isNotNull())
     links = write_table(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), f"{folder}/0")
     nodes = links.where("a = b").select(F.col("a").alias("node"))
-    links, seen, step = links.where("a > b"), None, 0
-    while (state := _state(links)) != seen:
+    links, seen, state, step = links.where("a > b"), None, (), 0
+    while state != seen:
         seen, step = state, step + 1
-        links = write_table(_hang_smaller(_hang_larger(links)), f"{folder}/{step}")
+        watch = Observation()
+        links = write_table(_hang_smaller(_hang_larger(links)).observe(watch, *_state()), f"{folder}/{step}")
+        state = tuple(watch.get.values())
     members = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     roots = links.select(F.col("b").alias("node")).union(nodes).distinct()
     roots = roots.join(members, "node", "left_anti").select("node", F.col("node").alias("component"))
     return members.union(roots)
 
 
-def _state(links: DataFrame) -> tuple:
-    """One row that changes whenever the set of links does."""
+def _state() -> list[Column]:
+    """Values that change whenever the set of links does, taken while links are written."""
     hashed = F.xxhash64("a", "b")
-    return tuple(links.agg(F.count("*"), F.bit_xor(hashed), F.bit_xor(F.xxhash64(hashed))).first())
+    return [F.count("*").alias("links"), F.bit_xor(hashed).alias("one"), F.bit_xor(F.xxhash64(hashed)).alias("two")]
 
 
 def _hang_larger(links: DataFrame) -> DataFrame:
-    """Link each node's larger neighbours to the smallest node among it and its neighbours."""
+    """Link each node's larger neighbours to the smallest node among it and its neighbours.
+
+    Links may repeat here; `_hang_smaller` makes them distinct.
+    """
     both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("least"))
-    hung = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
-    return hung.distinct()
+    return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
 
 
 def _hang_smaller(links: DataFrame) -> DataFrame:

@@ -16,3 +16,5 @@ def test_chains_stars_and_noise(spark):
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert len(found) == len(names) and {row.node: row.component for row in found} == names
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+    # Links that turn out to be none only when the job runs.
+    assert connected_components(spark.range(20).selectExpr("id AS a", "id + 1 AS b").where("a % 7 = 9")).count() == 0
