@@ -27,15 +27,18 @@ SPELLINGS = [
     ("http://", "https://"),
     ("&", "and"),
 ]
-COPYRIGHT_LINE = r"^\W*(?:copyright\b|\(c\)|©).*$"
+# A copyright line names a year, a sign or a holder; other lines may begin with the word "copyright" by their wrapping.
+COPYRIGHT_LINE = (
+    r"^\W*(?:©.*|(?i:\(c\)\s*(?:copyright\b\W*)?[\d<\[{].*|copyright\b[\s:,]*(?:\(c\)|©|\d{4}|[<\[{]|by\s).*|all rights reserved\W*)"
+    r"|Copyright:?\s+(?!(?:Holder|Owner|Notice|Law|Act|Licen[cs]e|And|Or)s?\b)\p{Lu}.*)$"
+)
 
 
 def canonical_line(line: Column) -> Column:
     """A line in canonical form; a copyright line becomes empty."""
-    line = F.lower(line)
+    line = F.lower(F.regexp_replace(line, COPYRIGHT_LINE, ""))
     for written, meant in SPELLINGS:
         line = F.replace(line, F.lit(written), F.lit(meant))
-    line = F.regexp_replace(line, COPYRIGHT_LINE, "")
     return F.trim(F.regexp_replace(line, r"[^\p{L}\p{N}]+", " "))
 
 
