@@ -11,6 +11,7 @@ from bookline.llm.decontamination import is_contaminated, mark_contamination
 from bookline.llm.licence_lookup import find_licences
 from bookline.llm.line_dedup import drop_repeated_lines
 from bookline.llm.lm_scoring import score_documents
+from bookline.llm.merkle import folded_root, proof_digest, prove_rows, row_digest
 from bookline.llm.packing import pack_documents
 from bookline.llm.quality_rules import rate_documents
 from bookline.llm.sharding import shuffle_into_shards
@@ -108,3 +109,18 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(hits["items"], ","), 256).alias("items_sha256"),
         is_contaminated(hits).alias("contaminated"),
     )
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """The proof that each document belongs to the corpus, tried on copies of which half lost their line breaks."""
+    docs = read_table(spark, folder, "documents")
+    stripped = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit("")))
+    columns = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    leaves = docs.select(
+        "doc_id", "source", row_digest([*columns, F.col("text")]).alias("leaf"),
+        row_digest([*columns, F.coalesce(stripped, "text")]).alias("received"),
+    )
+    proved = prove_rows(leaves, "source", "doc_id", "leaf")
+    folded = folded_root(F.col("received"), F.col("proof"))
+    checked = proved.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), folded.alias("folded_root"))
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
