@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookline.functions import is_finite
 from bookline.llm.decontamination import is_contaminated, mark_contamination
+from bookline.llm.hard_negatives import hard_negatives
 from bookline.llm.licence_lookup import find_licences
 from bookline.llm.line_dedup import drop_repeated_lines
 from bookline.llm.lm_scoring import score_documents
@@ -124,3 +126,13 @@ def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
     folded = folded_root(F.col("received"), F.col("proof"))
     checked = proved.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), folded.alias("folded_root"))
     return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def mined_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, with whole-number components and a seventh of the labels changed."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    finite = F.forall("embedding", is_finite)
+    rows = _table(spark, folder, "embeddings").where(finite)
+    rows = rows.select(F.col("vec_id").alias("id"), label.cast("long").alias("label"), whole.alias("vector"))
+    return hard_negatives(rows, F.col("id") % 100 == 0)
