@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookline.functions import is_finite
+from bookline.llm.chosen_path import similar_documents
 from bookline.llm.decontamination import is_contaminated, mark_contamination
 from bookline.llm.hard_negatives import hard_negatives
 from bookline.llm.licence_lookup import find_licences
@@ -136,3 +137,9 @@ def mined_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
     rows = _table(spark, folder, "embeddings").where(finite)
     rows = rows.select(F.col("vec_id").alias("id"), label.cast("long").alias("label"), whole.alias("vector"))
     return hard_negatives(rows, F.col("id") % 100 == 0)
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of documents with mostly equal shingles of four words that each document belongs to."""
+    groups = similar_documents(_table(spark, folder, "documents"), shingle_words=4)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
