@@ -6,7 +6,8 @@
 2. Independent trees branch the sets. A node of a tree chooses one or two places at random, and its sets
    go on to one child for each value that they have there. The number of places is 1.25 on average, one
    divided by the least similarity, so a similar pair is expected to stay together on some path, however
-   deep it goes. Nodes that are small enough are compared exhaustively, by sketches.
+   deep it goes. Nodes that are small enough are compared exhaustively, by sketches. So are those that
+   got most of their parent's sets: these are mostly near copies, which branching would not part.
 3. Ten trees miss a pair at the similarity limit about once in a million if they branch twice, and once
    in ten thousand if they branch four times.
 4. What sketches call similar makes families. Within a family the full sets are compared, so that only
@@ -18,11 +19,12 @@ Groups of thousands of near copies are split: see `linked_groups`.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookline.llm.components import connected_components
@@ -117,35 +119,37 @@ def _spanning(count: int, similar: Callable[[int, np.ndarray], np.ndarray]) -> I
 def linked_groups(grouped: DataFrame, compare: Callable, folder: str) -> DataFrame:
     """Links (a, b) between the nodes that share a key in `grouped` (key, node, size, pivot, value).
 
-    `size` is the number of rows with the key, `pivot` the smallest node among them. Groups of more than
-    `PART` rows are dealt to parts, with the pivot in each. Most near copies are thereby linked at once.
-    Only what is then outside of the group's largest component is compared with the whole group, part
-    by part. So work grows with the group, not with its square, unless most of it is unconnected.
+    `size` is the number of rows with the key, `pivot` the smallest node among them, and `compare` gives
+    links between positions in an array of values. Groups of more than `PART` rows are dealt to parts,
+    with the pivot in each, which links most near copies at once. Only the others are then compared with
+    the whole group, part by part. So work grows with a group of near copies, not with its square.
     """
+
+    def from_smallest(nodes: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, int]]:
+        order = np.argsort(nodes)
+        return ((order[member], order[first]) for member, first in compare(values[order]))
+
+    def part_of(parts: Column) -> Column:
+        return F.pmod(F.xxhash64("node"), parts)
+
+    def every(parts: Column) -> Column:
+        return F.sequence(F.lit(0).cast("long"), parts - 1)
+
     parts = F.ceil(F.col("size") / PART)
-    own = F.pmod(F.xxhash64("node"), parts)
-    part = F.explode(F.when(F.col("node") == F.col("pivot"), F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(F.array(own)))
-    dealt = grouped.select("key", part.alias("part"), "node", "value").select(F.xxhash64("key", "part").alias("key"), "node", "value")
-    links = write_table(link_within_groups(dealt, compare, 2 * PART), f"{folder}/parts")
+    part = F.explode(F.when(F.col("node") == F.col("pivot"), every(parts)).otherwise(F.array(part_of(parts)))).alias("part")
+    dealt = grouped.select("key", part, "node", "value").select(F.xxhash64("key", "part").alias("key"), "node", "value")
+    links = write_table(link_within_groups(dealt, from_smallest, 2 * PART), f"{folder}/parts")
 
     large = grouped.where(F.col("size") > PART)
     if not large.head(1):
         return links
-    named = connected_components(links)
-    large = large.join(named, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    large = write_table(large.select("key", "node", "value", "component"), f"{folder}/large")
-    counts = large.groupBy("key", "component").count().groupBy("key").agg(
-        F.max_by("component", "count").alias("main"), F.sum("count").alias("all"), F.max("count").alias("most")
-    ).where(F.col("all") > F.col("most"))
-    rest = large.join(counts, "key").withColumns({
-        "parts": F.ceil(F.col("all") / PART), "others": F.ceil((F.col("all") - F.col("most")) / PART)
-    })
-    part, other = (F.pmod(F.xxhash64("node"), F.col(number)) for number in ("parts", "others"))
-    every_part, every_other = (F.explode(F.sequence(F.lit(0).cast("long"), F.col(number) - 1)) for number in ("parts", "others"))
-    cells = rest.select("key", "node", "value", part.alias("part"), every_other.alias("other"))
-    cells = cells.union(rest.where("component != main").select("key", "node", "value", every_part.alias("part"), other.alias("other")))
-    cells = cells.select(F.xxhash64("key", "part", "other").alias("key"), "node", "value")
-    return links.union(link_within_groups(cells, compare, 4 * PART))
+    tied = links.select(F.col("a").alias("node"), F.col("b").alias("pivot"))
+    others = write_table(large.where("node != pivot").join(tied, ["node", "pivot"], "left_anti"), f"{folder}/others")
+    counts = others.groupBy("key").agg(F.ceil(F.count("*") / PART).alias("others"))
+    whole = large.join(counts, "key").select("key", "node", "value", part_of(parts).alias("part"), F.explode(every(F.col("others"))).alias("other"))
+    rest = others.join(counts, "key").select("key", "node", "value", F.explode(every(parts)).alias("part"), part_of(F.col("others")).alias("other"))
+    cells = whole.union(rest).select(F.xxhash64("key", "part", "other").alias("key"), "node", "value")
+    return links.union(link_within_groups(cells, from_smallest, 4 * PART))
 
 
 def _with_sizes(keyed: DataFrame) -> DataFrame:
@@ -155,7 +159,10 @@ def _with_sizes(keyed: DataFrame) -> DataFrame:
 
 
 def _branches(rows: DataFrame, trees: int) -> DataFrame:
-    """The children (key, node) that rows (path, node, sketch) go to; those of `trees` roots if that is not 0."""
+    """The children (key, node, above) that rows (path, node, sketch, size) go to; those of `trees` roots if that is not 0.
+
+    `above` is the number of sets in the parent, which for roots counts as endless.
+    """
 
     def children(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -169,22 +176,22 @@ def _branches(rows: DataFrame, trees: int) -> DataFrame:
                     place = (choice[going] >> np.uint64(20 * turn)) % np.uint64(PLACES)
                     value = sketches[going, place.astype(np.int64)].astype(np.uint64)
                     keys = _mixed(choice[going] ^ _mixed(value << np.uint64(8) | place))
-                    yield pd.DataFrame({"key": keys.view(np.int64), "node": nodes[going]})
+                    above = np.full(len(going), 2**62) if trees else batch["size"].to_numpy()[going]
+                    yield pd.DataFrame({"key": keys.view(np.int64), "node": nodes[going], "above": above})
 
-    return rows.mapInPandas(children, "key long, node long")
+    return rows.mapInPandas(children, "key long, node long, above long")
 
 
 def _leaves(sketches: DataFrame, folder: str) -> DataFrame:
-    """The nodes of all trees that are small or branched `DEPTH` times: rows (key, node, size, pivot)."""
-    leaves, keyed = None, _branches(sketches, TREES)
+    """The nodes at which the trees end: rows (key, node, size, pivot)."""
+    leaves, keyed, ended = [], _branches(sketches, TREES), (F.col("size") <= SMALL_NODE) | (2 * F.col("size") > F.col("above"))
     for depth in range(1, DEPTH + 1):
         nodes = write_table(_with_sizes(keyed), f"{folder}/{depth}")
-        done = nodes if depth == DEPTH else nodes.where(F.col("size") <= SMALL_NODE)
-        leaves = done if leaves is None else leaves.union(done)
-        large = nodes.where(F.col("size") > SMALL_NODE)
+        leaves.append(nodes.where(ended | F.lit(depth == DEPTH)).drop("above"))
+        large = nodes.where(~ended).select(F.col("key").alias("path"), "node", "size")
         if depth == DEPTH or not large.head(1):
-            return leaves
-        keyed = _branches(large.select(F.col("key").alias("path"), "node").join(sketches, "node"), 0)
+            return reduce(DataFrame.union, leaves)
+        keyed = _branches(large.join(sketches, "node"), 0)
 
 
 def similar_documents(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -214,7 +221,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, similarity: float
 
     sketches = distinct.select("node", "sketch")
     leaves = _leaves(sketches, f"{folder}/nodes").join(sketches, "node").select("key", "node", "size", "pivot", F.col("sketch").alias("value"))
-    links = linked_groups(leaves, lambda _nodes, values: linked_sketches(values, similarity), f"{folder}/candidates")
+    links = linked_groups(leaves, lambda values: linked_sketches(values, similarity), f"{folder}/candidates")
     families = connected_components(links).withColumnRenamed("component", "key")
 
     @F.pandas_udf("node long, value binary")
@@ -228,7 +235,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, similarity: float
     # Rows that repeat a doc_id may hold another text.
     members = members.where("set.node = node").select("key", "node", "size", "pivot", "set.value").dropDuplicates(["node"])
     members = write_table(members, f"{folder}/members")
-    links = linked_groups(members, lambda _nodes, values: linked_sets(values, similarity), f"{folder}/links")
+    links = linked_groups(members, lambda values: linked_sets(values, similarity), f"{folder}/links")
 
     # Documents that are alone in their set and component keep their own id.
     linked = distinct.join(connected_components(links), "node", "left").where("copies > 1 OR component IS NOT NULL")

@@ -63,7 +63,7 @@ def test_large_groups_are_linked_across_parts(spark, monkeypatch):
     alone = [np.arange(1000 * i, 1000 * i + 20, dtype=np.uint64).tobytes() for i in range(1, 8)]
     rows = [(7, i, 47, 0, value) for i, value in enumerate(chain + alone)]
     table = spark.createDataFrame([(k, n, s, p, bytearray(v)) for k, n, s, p, v in rows], "key long, node long, size long, pivot long, value binary")
-    links = linked_groups(table, lambda _nodes, values: linked_sets(values, 0.8), run_dir(spark, "test"))
+    links = linked_groups(table, lambda values: linked_sets(values, 0.8), run_dir(spark, "test"))
     found = {row.node: row.component for row in connected_components(links).collect()}
     assert {found[i] for i in range(40)} == {0}
     assert all(found.get(i, i) == i for i in range(40, 47))
