@@ -292,7 +292,8 @@ def book_snapshot_at_times(
 
 
 def opening_actions(book_open: DataFrame) -> DataFrame:
-    """Opening-book rows as add actions at position 0, ordered among themselves by their seq_num."""
+    """Opening-book rows as add actions at position 0, ordered among themselves by `tie` if
+    `book_open` has that column, else by their seq_num."""
     opening = book_open.dropDuplicates(["instrument", "side", "order_id"])
     return opening.select(
         "instrument",
@@ -307,7 +308,7 @@ def opening_actions(book_open: DataFrame) -> DataFrame:
         F.lit(0).cast("bigint").alias("pos"),
         F.lit(None).cast("bigint").alias("positions"),
         F.lit(0).cast("bigint").alias("ord"),
-        F.col("seq_num").cast("bigint").alias("tie"),
+        F.col("tie" if "tie" in book_open.columns else "seq_num").cast("bigint").alias("tie"),
     )
 
 
