@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookline.operators import analytics, arrivals, book_views, export, history, quote_modes, quotes, trades
+from bookline.operators import analytics, arrivals, book_views, export, history, liquidity, quote_modes, quotes, trades
 from bookline.operators.actions import book_entries as _book_entries
 from bookline.operators.actions import route_events
 from bookline.operators.book import book_state
@@ -194,6 +194,15 @@ def book_close_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(book_views.book_close_snapshot(versions), run_dir(spark, "book_close"))
 
 
+def book_imbalance_minute(spark: SparkSession, folder: str) -> DataFrame:
+    events, _, versions = _state(spark, folder)
+    return liquidity.book_imbalance_by_minute(events, versions)
+
+
+def quote_staleness_report(spark: SparkSession, folder: str) -> DataFrame:
+    return liquidity.quote_staleness(*_state(spark, folder))
+
+
 # Quotes
 
 
