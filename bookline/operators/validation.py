@@ -86,16 +86,16 @@ def copy_groups(feed: DataFrame) -> DataFrame:
         F.max(F.col("bad_record").isNotNull()).alias("_malformed"),
     )
     pre = groups.withColumn("_pre", row_reason(F.col("_malformed")))
-    # Distinct groups that pass the row checks and share (instrument, seq_num) conflict.
-    w = Window.partitionBy("instrument", "seq_num")
-    passing = F.sum(F.when(F.col("_pre").isNull(), 1).otherwise(0)).over(w)
+    # Distinct groups that pass the row checks and share (instrument, seq_num) conflict. The others get
+    # keys of their own in the window: thousands may share an instrument and have no seq_num.
+    passes = F.col("_pre").isNull()
+    alone = F.when(~passes, F.xxhash64(*COPY_KEY))
+    rivals = F.count("*").over(Window.partitionBy("instrument", "seq_num", alone))
     return pre.select(
         *COPY_KEY,
         "copies",
         "recv_ts",
-        F.when(F.col("_pre").isNotNull(), F.col("_pre"))
-        .when(passing > 1, F.lit("conflict"))
-        .alias("reason"),
+        F.when(~passes, F.col("_pre")).when(rivals > 1, F.lit("conflict")).alias("reason"),
     )
 
 
