@@ -205,4 +205,6 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                     if rows:
                         yield pd.DataFrame(rows)
 
-    return archives.select("path").repartition("path").mapInPandas(read, RECORDS)
+    # Adaptive execution would join partitions that hold nothing but paths; it keeps an explicit number.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return archives.select("path").repartition(tasks, "path").mapInPandas(read, RECORDS)
