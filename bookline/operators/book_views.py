@@ -118,10 +118,20 @@ def book_depth_levels(snapshot: DataFrame, depth: int = 10) -> DataFrame:
     )
 
 
-def book_side_counts(events: DataFrame, versions: DataFrame, fine_bits: int = DEFAULT_FINE_BITS) -> DataFrame:
-    """Number of live bids and asks after every valid event. `events` must be positioned."""
-    best = best_around(events, book_blocks(versions), carry=["seq_num"], fine_bits=fine_bits, with_previous=False)
-    return best.select("instrument", "seq_num", "bids", "asks")
+def book_side_counts(events: DataFrame, versions: DataFrame) -> DataFrame:
+    """Number of resting bids and asks of each book after every event. `events` must be positioned.
+
+    Each version counts 1 from its first position and -1 from its end; running sums in position
+    order give the counts.
+    """
+    turns = F.inline(F.array(*[F.struct(F.col(pos).alias("pos"), F.lit(n).alias("n")) for pos, n in (("pos_from", 1), ("pos_to", -1))]))
+    turns = versions.select("instrument", "side", turns).where("pos IS NOT NULL")
+    rows = events.select("instrument", "pos", "seq_num").unionByName(turns, allowMissingColumns=True)
+    changes = rows.groupBy("instrument", "pos").agg(F.max("seq_num").alias("seq_num"), *[
+        F.coalesce(F.sum(F.when(F.col("side") == side, F.col("n"))), F.lit(0)).alias(name) for side, name in (("BUY", "bids"), ("SELL", "asks"))
+    ])
+    counts = running(changes, ["instrument"], "pos", ["bids", "asks"], "sum", prefix="all_")
+    return counts.select("instrument", "seq_num", F.col("all_bids").alias("bids"), F.col("all_asks").alias("asks"))
 
 
 def book_best_asof(

@@ -49,8 +49,7 @@ def _quotes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    ev = _clean(spark, folder)
-    _, _, versions = book_state(ev)
+    ev, _, versions = _state(spark, folder)
     return book_views.book_snapshot(versions, book_views.snapshot_point(ev))
 
 
@@ -254,7 +253,7 @@ def l1_resume_from_open(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def l1_quotes_seq_range(spark: SparkSession, folder: str) -> DataFrame:
-    ev = _clean(spark, folder)
+    ev = write_table(_clean(spark, folder), run_dir(spark, "seq_range"))
     lo, hi = quote_modes.quartile_range(ev)
     return quote_modes.l1_quotes_seq_range(ev, lo, hi)
 
