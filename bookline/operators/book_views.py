@@ -247,14 +247,12 @@ def _points_at_seq(events: DataFrame, wanted: DataFrame) -> DataFrame:
     return events.join(wanted.select("instrument", "seq_num").distinct(), ["instrument", "seq_num"])
 
 
-def book_snapshot_at_times(
-    events: DataFrame, actions: DataFrame, versions: DataFrame, every_seconds: int = 300
-) -> DataFrame:
-    """Best bid and ask of every instrument at each whole `every_seconds` mark of the session.
+def events_at_marks(events: DataFrame, every_seconds: int = 300) -> DataFrame:
+    """The last event of every instrument at each whole `every_seconds` mark of the session.
 
     Marks run from the least to the greatest parseable event time. For instrument I and
-    mark T, s is the greatest seq_num of I's events with event time <= T, and the row
-    gives the book after s. `events` must be positioned.
+    mark T, `seq_num` is the greatest of I's events with event time <= T; marks before an
+    instrument's first event give no row.
     """
     step = int(every_seconds) * 1_000_000
     timed = events.select("instrument", "seq_num", F.unix_micros(event_time(F.col("time"))).alias("_us")).filter(
@@ -262,10 +260,7 @@ def book_snapshot_at_times(
     )
     bounds = timed.agg(F.min("_us").alias("lo"), F.max("_us").alias("hi")).first()
     if bounds is None or bounds.lo is None:
-        return events.sparkSession.createDataFrame(
-            [], "instrument string, mark timestamp, seq_num bigint, bid_price double, bid_size double, "
-            "ask_price double, ask_size double"
-        )
+        return events.sparkSession.createDataFrame([], "instrument string, mark timestamp, seq_num bigint")
     first_mark = -(-bounds.lo // step) * step
     last_mark = (bounds.hi // step) * step
     # The first mark at or after each event; the latest seq_num per (instrument, mark).
@@ -275,29 +270,27 @@ def book_snapshot_at_times(
     # Carry each instrument's running maximum forward over the marks until its next active mark.
     per_mark = running(per_mark, ["instrument"], "_m", ["_s"], "max", prefix="run", bits=40)
     nxt = neighbor(per_mark, ["instrument"], "_m", [], direction="next", prefix="next", bits=40)
+    until = F.coalesce(F.col("next_m") - F.lit(step), F.lit(last_mark))
     spans = nxt.select(
-        "instrument",
-        F.col("run_s").alias("seq_num"),
-        F.explode(
-            F.sequence(
-                F.col("_m"),
-                F.coalesce(F.col("next_m") - F.lit(step), F.lit(last_mark)),
-                F.lit(step),
-            )
-        ).alias("_mark"),
+        "instrument", F.explode(F.sequence(F.col("_m"), until, F.lit(step))).alias("_mark"), F.col("run_s").alias("seq_num")
     ).filter(F.col("_mark") <= F.lit(last_mark))
-    points = _points_at_seq(events, spans)
+    return spans.select("instrument", F.timestamp_micros(F.col("_mark")).alias("mark"), "seq_num")
+
+
+def book_snapshot_at_times(
+    events: DataFrame, actions: DataFrame, versions: DataFrame, every_seconds: int = 300
+) -> DataFrame:
+    """Best bid and ask of every instrument after its last event at each mark (see `events_at_marks`).
+
+    `events` must be positioned.
+    """
+    marks = events_at_marks(events, every_seconds)
+    points = _points_at_seq(events, marks)
     pv = prioritized(versions, actions)
     best = best_around(points, book_blocks(pv, entry=F.col("prio")), carry=["seq_num"], with_previous=False)
     best = with_values(best, events, "after")
-    return spans.join(best, ["instrument", "seq_num"]).select(
-        "instrument",
-        F.timestamp_micros(F.col("_mark")).alias("mark"),
-        "seq_num",
-        "bid_price",
-        "bid_size",
-        "ask_price",
-        "ask_size",
+    return marks.join(best, ["instrument", "seq_num"]).select(
+        "instrument", "mark", "seq_num", "bid_price", "bid_size", "ask_price", "ask_size"
     )
 
 

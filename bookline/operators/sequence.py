@@ -7,6 +7,7 @@ bucket, and carry state across bucket edges through a small per-bucket summary:
 
 * `neighbor` gives the previous or next row's values (`lag` / `lead`);
 * `running_sum` gives inclusive prefix sums;
+* `running_decayed` gives prefix sums in which older rows weigh less;
 * `row_index` gives a dense 0-based position and the key's row count.
 
 `order` must be a non-negative integer column, unique within a key, and keys
@@ -25,6 +26,9 @@ DEFAULT_BITS = 20
 
 _BKT = "_bkt"
 
+# Half-lives in one stretch of `running_decayed`.
+_SPAN = 256
+
 
 def _with_bucket(df: DataFrame, order: str, bits: int) -> DataFrame:
     return df.withColumn(_BKT, F.shiftright(F.col(order), bits))
@@ -127,6 +131,50 @@ def running_sum(
     return running(df, keys, order, values, "sum", prefix, bits)
 
 
+def running_decayed(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    clock: str,
+    values: Sequence[str],
+    half_life: int,
+    prefix: str = "decayed_",
+    bits: int = DEFAULT_BITS,
+) -> DataFrame:
+    """Add `<prefix><value>`: the sum of value over the key's rows up to and including this one,
+    each weighted by 2 ** -(age / half_life).
+
+    A row's age is the difference of the two rows' `clock`, a whole number that never falls
+    along `order`. Buckets end at every `_SPAN` half-lives too, so that weights relative to a
+    bucket's start stay within a double. Rows over 4 spans old weigh less than the smallest
+    double and are not carried.
+    """
+    keys = list(keys)
+    span = _SPAN * int(half_life)
+    d = _with_bucket(df, order, bits).withColumn("_span", F.floor(F.col(clock) / span))
+    d = d.withColumn("_weight", F.pow(F.lit(2.0), (F.col(clock) - F.col("_span") * span) / half_life))
+    w = Window.partitionBy(*keys, "_span", _BKT).orderBy(F.col(order).asc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    weighted = {v: F.col(v) * F.col("_weight") for v in values}
+    totals = d.groupBy(*keys, "_span", _BKT).agg(*[F.sum(x).alias(v) for v, x in weighted.items()])
+    wb = Window.partitionBy(*keys, "_span").orderBy(F.col(_BKT).asc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_span", _BKT, *[F.sum(v).over(wb).alias(f"_off_{v}") for v in values])
+    later = totals.select(*keys, "_span", *values, F.explode(F.sequence(F.lit(1), F.lit(4))).alias("_later"))
+    aged = F.pow(F.lit(2.0), F.col("_later") * -_SPAN)
+    carried = later.groupBy(*keys, (F.col("_span") + F.col("_later")).alias("_span")).agg(
+        *[F.sum(F.col(v) * aged).alias(f"_old_{v}") for v in values]
+    )
+    d = d.select("*", *[F.sum(x).over(w).alias(f"_in_{v}") for v, x in weighted.items()])
+    out = d.join(offsets, [*keys, "_span", _BKT], "left").join(carried, [*keys, "_span"], "left")
+
+    def combine(v: str) -> Column:
+        earlier = F.coalesce(F.col(f"_off_{v}"), F.lit(0.0)) + F.coalesce(F.col(f"_old_{v}"), F.lit(0.0))
+        return (earlier + F.col(f"_in_{v}")) / F.col("_weight")
+
+    return out.select(*df.columns, *[combine(v).alias(f"{prefix}{v}") for v in values])
+
+
 def row_index(
     df: DataFrame,
     keys: Sequence[str],

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookline.operators import analytics, arrivals, book_views, export, history, liquidity, quote_modes, quotes, trades
+from bookline.operators import analytics, arrivals, book_views, chains, export, history, liquidity, quote_modes, quotes, trades
 from bookline.operators.actions import book_entries as _book_entries
 from bookline.operators.actions import route_events
 from bookline.operators.book import book_state
@@ -182,6 +182,29 @@ def order_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
     return book_views.order_lifetimes(versions)
 
 
+def order_queue_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trade of a resting order: the orders and size ahead of it at its price."""
+    _, acts, versions = _state(spark, folder)
+    return trades.queue_positions(acts, versions)
+
+
+def order_replace_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders cancelled and entered again within a second under new ids, as chains."""
+    _, acts, _ = _state(spark, folder)
+    return chains.replace_chains(acts, run_dir(spark, "chains"))
+
+
+def sweep_cost_at_times(spark: SparkSession, folder: str) -> DataFrame:
+    """At each five-minute mark: the cost of buying and the value of selling a quantity of 100 at once."""
+    ev, _, versions = _state(spark, folder)
+    return liquidity.sweep_costs(ev, versions, 100.0, 300)
+
+
+def l1_decayed_mid(spark: SparkSession, folder: str) -> DataFrame:
+    """At each quote: the mean mid price and squared move, fading with a half-life of a minute."""
+    return liquidity.decayed_mid(_quotes(spark, folder), 60)
+
+
 def l3_unmatched_trades(spark: SparkSession, folder: str) -> DataFrame:
     _, acts, versions = _state(spark, folder)
     return book_views.unmatched_trades(acts, versions)
