@@ -61,6 +61,7 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
+        self.size = self._tokenizer.get_vocab_size()
         self._words: dict[str, bytes] = {"": b""}
         self._parts: dict[str, bytes] = {"": b""}
 

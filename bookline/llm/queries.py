@@ -94,8 +94,8 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
-    """How well each document's words are predicted from their neighbours, by a model of the whole corpus."""
-    return score_documents(_table(spark, folder, "documents")).select(
+    """How well each document's tokens are predicted from their neighbours, by a model of the whole corpus."""
+    return score_documents(_table(spark, folder, "documents"), word_tokenizer()).select(
         "doc_id", "n_tokens", "log_likelihood", "mean_log_likelihood"
     )
 
