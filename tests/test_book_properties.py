@@ -5,8 +5,8 @@ import random
 import pytest
 
 from bookline.operators.quote_modes import l1_quotes_level_size, l1_quotes_trade_decrement, l1_resume_from_open
-from bookline.operators.book import book_state
-from bookline.operators.quotes import l1_quotes, quotes_from_points
+from bookline.operators.book import best_around, book_state
+from bookline.operators.quotes import emit_quotes, l1_quotes, quotes_from_points
 from bookline.operators.validation import clean_events
 from bookline.schemas import L3_EVENTS
 from tests import book_model
@@ -97,3 +97,11 @@ def test_tiny_buckets_and_a_hot_instrument_match_model(spark):
     ev, acts, versions = book_state(clean_events(df), bits=3)
     got = _spark_quotes(quotes_from_points(ev, ev, acts, versions))
     assert got == _model(rows, "book")
+
+
+def test_orders_resting_over_many_chunks_match_model(spark):
+    rows = random_rows(seed=33, instruments=2, rows_per=400)
+    ev, _, versions = book_state(clean_events(spark.createDataFrame(rows, L3_EVENTS)))
+    for bits in (1, 4):
+        best = best_around(ev, versions, carry=["seq_num", "time"], bits=bits)
+        assert _spark_quotes(emit_quotes(best)) == _model(rows, "book")

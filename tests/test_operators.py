@@ -2,10 +2,11 @@
 
 import random
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from bookline.operators.intervals import interval_blocks, stab
+from bookline.operators.intervals import first_covering, interval_blocks, stab
 from bookline.operators.sequence import neighbor, row_index, running
 from bookline.operators.stats import nearest_rank
 
@@ -78,3 +79,13 @@ def test_nearest_rank(spark):
     df = spark.createDataFrame([(v,) for v in [5, 1, 9, 9, 3, 7, 1, 2]], "seq_num bigint")
     # distinct: 1 2 3 5 7 9 -> n = 6
     assert nearest_rank(df, "seq_num", [0.5, 0.25, 0.75, 1.0], bits=1) == [3, 2, 7, 9]
+
+
+def test_first_covering_interval_matches_brute_force():
+    rng = np.random.default_rng(5)
+    for places in (1, 2, 9, 40):
+        starts = rng.integers(0, places + 3, 30)
+        ends = starts + rng.integers(0, places + 3, 30)
+        expected = [next((i for i, (a, b) in enumerate(zip(starts, ends)) if a <= p < b), 30) for p in range(places)]
+        assert first_covering(starts, ends, places).tolist() == expected
+    assert first_covering(starts[:0], ends[:0], 2).tolist() == [0, 0]
