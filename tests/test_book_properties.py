@@ -105,3 +105,8 @@ def test_orders_resting_over_many_chunks_match_model(spark):
     for bits in (1, 4):
         best = best_around(ev, versions, carry=["seq_num", "time"], bits=bits)
         assert _spark_quotes(emit_quotes(best)) == _model(rows, "book")
+
+
+def test_clean_events_are_numbered_after_a_single_shuffle_of_the_feed(feed):
+    plan = clean_events(feed)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
