@@ -3,13 +3,14 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from bookline.operators.quote_modes import l1_quotes_level_size, l1_quotes_trade_decrement, l1_resume_from_open
 from bookline.operators.book import best_around, book_state
 from bookline.operators.quotes import emit_quotes, l1_quotes, quotes_from_points
 from bookline.operators.validation import clean_events
 from bookline.schemas import L3_EVENTS
-from tests import book_model
+from tests import book_model, feeds
 from tests.random_feeds import by_instrument, random_rows
 
 MODES = {
@@ -110,3 +111,14 @@ def test_orders_resting_over_many_chunks_match_model(spark):
 def test_clean_events_are_numbered_after_a_single_shuffle_of_the_feed(feed):
     plan = clean_events(feed)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_events_with_far_apart_numbers_stay_together(spark):
+    # Numbers count all instruments' events, so a small instrument's are far apart in a long feed.
+    rows = [feeds.action(i << 20, f"add BUY {i} 99 10") for i in range(20)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = clean_events(feeds.feed(spark, rows)).select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert tasks == 1

@@ -75,6 +75,15 @@ def test_bucketed_windows_match_pandas(spark):
     assert (got.groupby("k")["n"].first() == pdf.groupby("k").size()).all()
 
 
+def test_neighbors_in_other_buckets_are_sought_for_wide_keys_only(spark):
+    rng = random.Random(4)
+    rows = [(key, o) for key, most in (("wide", 2000), ("narrow", 64)) for o in rng.sample(range(most), 30)]
+    df = spark.createDataFrame(rows, "k string, o bigint")
+    for direction in ("prev", "next"):
+        found = neighbor(df, ["k"], "o", [], direction, prefix="p_", bits=6, spread=F.col("k") == "wide")
+        assert sorted(found.collect(), key=str) == sorted(neighbor(df, ["k"], "o", [], direction, prefix="p_").collect(), key=str)
+
+
 def test_nearest_rank(spark):
     df = spark.createDataFrame([(v,) for v in [5, 1, 9, 9, 3, 7, 1, 2]], "seq_num bigint")
     # distinct: 1 2 3 5 7 9 -> n = 6
