@@ -13,7 +13,7 @@ from bookline.operators.sequence import DEFAULT_BITS, neighbor, running
 from bookline.operators.validation import CLEAN_EVENTS_SQL
 
 
-def order_lives(actions: DataFrame, bits: int = DEFAULT_BITS) -> DataFrame:
+def order_lives(actions: DataFrame) -> DataFrame:
     """Positioned adds, updates and deletes with `life`, which tells apart the orders that reuse an id.
 
     A life begins with an add or update of an id that does not rest (`begins`) and ends with its
@@ -23,12 +23,12 @@ def order_lives(actions: DataFrame, bits: int = DEFAULT_BITS) -> DataFrame:
     acts = actions.where("action != 'trade'").select(
         *ORDER_KEY, "seq_num", "pos", "ord", "action", "price", "qty", F.unix_micros(event_time(F.col("time"))).alias("us")
     )
-    acts = neighbor(acts, ORDER_KEY, "ord", ["action", "qty"], bits=bits)
+    acts = neighbor(acts, ORDER_KEY, "ord", ["action", "qty"], bits=None)
     resting = F.coalesce(F.col("prev_action") != "delete", F.lit(False))
     ends = F.col("action") == "delete"
     acts = acts.where(resting | ~ends).withColumns({"begins": ~ends & ~resting, "ends": ends})
     acts = acts.withColumns({"qty": F.when(ends, F.col("prev_qty")).otherwise(F.col("qty")), "start": F.when(F.col("begins"), F.col("ord"))})
-    return running(acts, ORDER_KEY, "ord", ["start"], "max", prefix="_", bits=bits).withColumnRenamed("_start", "life")
+    return running(acts, ORDER_KEY, "ord", ["start"], "max", prefix="_", bits=None).withColumnRenamed("_start", "life")
 
 
 def replacements(lives: DataFrame, within_seconds: float = 1.0, bits: int = DEFAULT_BITS) -> DataFrame:
@@ -80,7 +80,7 @@ def replace_chains(actions: DataFrame, folder: str, within_seconds: float = 1.0,
     is the chain's length. `seq_num`, `price` and `size` are those of the order's entry. `actions` must be positioned;
     `folder` takes intermediate tables.
     """
-    lives = order_lives(actions, bits)
+    lives = order_lives(actions)
     lives.write.parquet(f"{folder}/lives")
     lives = actions.sparkSession.read.parquet(f"{folder}/lives")
     members = chain_starts(replacements(lives, within_seconds, bits), f"{folder}/chains")

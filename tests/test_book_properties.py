@@ -113,6 +113,12 @@ def test_clean_events_are_numbered_after_a_single_shuffle_of_the_feed(feed):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_versions_are_found_with_one_shuffle_of_the_actions(spark, scratch):
+    rows = random_rows(seed=34, instruments=3, rows_per=50)
+    _, _, versions = book_state(clean_events(spark.createDataFrame(rows, L3_EVENTS)), stage_to=f"{scratch}/events")
+    assert versions._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_events_with_far_apart_numbers_stay_together(spark):
     # Numbers count all instruments' events, so a small instrument's are far apart in a long feed.
     rows = [feeds.action(i << 20, f"add BUY {i} 99 10") for i in range(20)]
